@@ -17,6 +17,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -51,3 +52,9 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
             "no checkpoint folder: set spark.checkpoint.dir to a shared folder "
             "(or call sparkContext.setCheckpointDir) before running this job")
     return found
+
+
+def job_dir(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
+    import uuid
+    return f"{require_checkpoint_dir(spark).rstrip('/')}/deskmetrics/{job}-{uuid.uuid4().hex}"
