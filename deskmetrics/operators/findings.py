@@ -25,6 +25,20 @@ from deskmetrics.operators.stats import exact_quantiles, merge_rows
 FINDING_COLUMNS = ("rule_id", "level", "subject", "value", "value2", "numerator", "denominator", "title")
 RULE_IDS = tuple(range(1, 10))
 
+# Short title of each rule's finding; the figures are in their own columns.
+TITLES = {
+    0: "No tickets in this view",
+    1: "Unanswered tickets",
+    2: "Category that leaks the most",
+    3: "Contact with most unanswered tickets",
+    4: "Specialists' share of unanswered tickets",
+    5: "Priority left empty or at its default",
+    6: "Successful resolutions",
+    7: "Days to close, 90th percentile",
+    8: "Open tickets",
+    9: "Demand from the ten busiest contacts",
+}
+
 
 # Which partial aggregations each rule reads besides the scalar one.
 RULE_PARTS = {1: (), 2: ("worst",), 3: ("repeater",), 4: (), 5: (), 6: (), 7: ("quantiles",),
@@ -88,48 +102,47 @@ def _rules(t: Thresholds) -> list[Column]:
     resolved_pct = pct("resolved", "total")
     p90_days = c("p90_hours") / 24.0
     top10_pct = pct("top10_tickets", "total")
-    fmt = lambda pattern, *cols: F.format_string(pattern, *cols)
     return [
         F.when(has_rows, _finding(
             1, F.when(unanswered_pct > t.unanswered_critical, F.lit(LEVEL_CRITICAL))
                .when(unanswered_pct > t.unanswered_alert, F.lit(LEVEL_ALERT)).otherwise(F.lit(LEVEL_OK)),
             unanswered_pct, c("unanswered"), c("total"),
-            fmt("%.1f%% of tickets are unanswered", unanswered_pct))),
+            F.lit(TITLES[1]))),
         F.when(has_rows & c("worst_token").isNotNull(), _finding(
             2, F.when(c("worst_leak") > t.worst_category_critical, F.lit(LEVEL_CRITICAL))
                .otherwise(F.lit(LEVEL_ALERT)),
             c("worst_leak"), c("worst_unanswered"), c("worst_tickets"),
-            fmt("Category '%s' leaks %.0f%% of its tickets", c("worst_token"), c("worst_leak")),
+            F.lit(TITLES[2]),
             subject=c("worst_token"))),
         F.when(has_rows & c("rep_tickets").isNotNull(), _finding(
             3, F.when(c("rep_tickets") >= t.repeater_alert_tickets, F.lit(LEVEL_ALERT))
                .otherwise(F.lit(LEVEL_INFO)),
             c("rep_tickets"), c("rep_tickets"), c("unanswered"),
-            fmt("Top repeat contact has %d unanswered tickets", c("rep_tickets")),
+            F.lit(TITLES[3]),
             subject=c("rep_name"))),
         F.when(has_rows & (c("unanswered") > 0), _finding(
             4, F.lit(LEVEL_INFO), pct("spec_unanswered", "unanswered"), c("spec_unanswered"),
             c("unanswered"),
-            fmt("Specialists raise %.1f%% of unanswered tickets", pct("spec_unanswered", "unanswered")))),
+            F.lit(TITLES[4]))),
         F.when(has_rows & ((null_pct > t.priority_null_alert) | (medium_pct > t.priority_medium_alert)),
                _finding(5, F.lit(LEVEL_ALERT), null_pct, c("null_priority"), c("total"),
-                        fmt("Priority missing on %.1f%%, default on %.1f%%", null_pct, medium_pct),
+                        F.lit(TITLES[5]),
                         value2=medium_pct)),
         F.when(has_rows, _finding(
             6, F.when(resolved_pct < t.resolution_healthy, F.lit(LEVEL_ALERT)).otherwise(F.lit(LEVEL_OK)),
             resolved_pct, c("resolved"), c("total"),
-            fmt("%.1f%% of tickets resolved successfully", resolved_pct))),
+            F.lit(TITLES[6]))),
         F.when(has_rows & (c("n_valid") > 0), _finding(
             7, F.when(p90_days > t.p90_close_days_alert, F.lit(LEVEL_ALERT)).otherwise(F.lit(LEVEL_OK)),
             p90_days, c("n_valid"), F.lit(None),
-            fmt("90%% of tickets close within %.1f days", p90_days),
+            F.lit(TITLES[7]),
             value2=c("median_hours") / 24.0)),
         F.when(has_rows & (c("open") > 0), _finding(
             8, F.when(c("open") >= t.backlog_alert_open, F.lit(LEVEL_ALERT)).otherwise(F.lit(LEVEL_INFO)),
-            c("open"), c("open"), c("total"), fmt("%d tickets are still open", c("open")))),
+            c("open"), c("open"), c("total"), F.lit(TITLES[8]))),
         F.when(has_rows, _finding(
             9, F.lit(LEVEL_INFO), top10_pct, c("top10_tickets"), c("total"),
-            fmt("The ten busiest contacts raise %.1f%% of tickets", top10_pct))),
+            F.lit(TITLES[9]))),
     ]
 
 
@@ -151,7 +164,7 @@ def findings(df: DataFrame, t: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
                                                   x["rule_id"].alias("r"), x.alias("f")))
     empty = F.array(F.struct(F.lit(0).alias("k"), F.lit(0).alias("r"), _finding(
         0, F.lit(LEVEL_INFO), F.lit(None), F.lit(None), F.lit(None),
-        F.lit("No tickets in this view")).alias("f")))
+        F.lit(TITLES[0])).alias("f")))
     rows = F.when(F.col("total") > 0, F.array_sort(keyed)).otherwise(empty)
     out = figures.select(F.posexplode(rows).alias("_p", "_row"))
     return out.select((F.col("_p") + 1).cast("int").alias("position"),
