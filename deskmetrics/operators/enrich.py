@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from deskmetrics.config import (CLOSED_BY_IT_PHRASE, DEFAULT_COMPANY_MARKER, ESCALATED_PHRASE,
                                 SEGMENT_SPECIALIST, SEGMENT_STAFF, UNANSWERED_PHRASE)
+from deskmetrics.sources.tables import TICKET_EXPORT_COLUMNS
 from deskmetrics.functions import (clean_name, contact_segment, extract_email, hms_to_hours,
                                    lower_strip, ms_to_hours, parse_timestamp)
 
@@ -124,3 +125,11 @@ def enrich_tickets(df: DataFrame, company_marker: str = DEFAULT_COMPANY_MARKER,
         "is_specialist": F.col("segment") == SEGMENT_SPECIALIST,
     })
     return with_parsed_dates(df)
+
+
+def backfill_ticket_columns(df: DataFrame) -> DataFrame:
+    """Add every export column the table lacks as a null text column, so a
+    table from another source (the CRM) runs through the same reports."""
+    missing = {c: F.lit(None).cast("string") for c in TICKET_EXPORT_COLUMNS
+               if c not in df.columns and c not in ("export_file", "exported_at")}
+    return df.withColumns(missing) if missing else df

@@ -22,7 +22,7 @@ def filter_view(df: DataFrame, segments: Sequence[str], priorities: Sequence[str
                 statuses: Sequence[str], unanswered_only: bool = False) -> DataFrame:
     """Tickets whose segment, priority and status are in the given lists
     (missing priority or status read as 'Sin dato'); an empty list keeps none."""
-    derived = with_contact_parts(df)
+    derived = df if "segment" in df.columns else with_contact_parts(df)
     cond = (F.col("segment").isin(list(segments)) & no_data("priority").isin(list(priorities))
             & no_data("status").isin(list(statuses)))
     if unanswered_only:
