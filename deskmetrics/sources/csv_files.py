@@ -144,23 +144,28 @@ def parsed_schema(kind: FileKind) -> StructType:
     return StructType(fields + [StructField(c, StringType(), True) for c in kind.columns])
 
 
-def parse_file(file_name: str, content: bytes, kind: FileKind) -> Iterator[dict]:
-    """Rows of one file as canonical dicts, or one rejection record."""
-    reader = csv.reader(io.StringIO(decode_bytes(content), newline=""))
-    header = next(reader, None)
+def canonical_rows(file_name: str, header: list[str] | None, records, kind: FileKind,
+                   convert=None) -> Iterator[dict]:
+    """Data records under a header as canonical dicts, or one rejection record.
+
+    ``convert(canonical_column, cell)`` may rewrite a cell first (workbook
+    dates); empty records are skipped.
+    """
     found = kind.match(header or [])
     reason = kind.reject(found) if header is not None else "empty file"
     if reason is not None:
         yield {"file_name": file_name, "line_no": None, "rejected": reason}
         return
     na = set(kind.na_tokens)
-    for line_no, record in enumerate(reader, start=1):
+    for line_no, record in enumerate(records, start=1):
         if not record:
             continue
         row = {}
         for canon in kind.columns:
             i = found.get(canon)
             cell = record[i] if i is not None and i < len(record) else None
+            if convert is not None and cell is not None:
+                cell = convert(canon, cell)
             row[canon] = None if cell is None or cell in na else cell
         if kind.drop_row(row):
             continue
@@ -168,7 +173,15 @@ def parse_file(file_name: str, content: bytes, kind: FileKind) -> Iterator[dict]
         yield row
 
 
-def parse_files(files: DataFrame, kind: FileKind, partitions: int | None = None) -> DataFrame:
+def parse_file(file_name: str, content: bytes, kind: FileKind) -> Iterator[dict]:
+    """Rows of one CSV file as canonical dicts, or one rejection record."""
+    reader = csv.reader(io.StringIO(decode_bytes(content), newline=""))
+    header = next(reader, None)
+    yield from canonical_rows(file_name, header, reader, kind)
+
+
+def parse_files(files: DataFrame, kind: FileKind, partitions: int | None = None,
+                parser: Callable[[str, bytes, FileKind], Iterator[dict]] = parse_file) -> DataFrame:
     """Parse every file of ``files`` (columns ``file_name``, ``content``).
 
     Returns data rows (``rejected`` null) and rejection records (``rejected``
@@ -176,15 +189,16 @@ def parse_files(files: DataFrame, kind: FileKind, partitions: int | None = None)
     """
     schema = parsed_schema(kind)
     names = [f.name for f in schema.fields]
-    # Ship this module's parsing code with the task, so executors need not
-    # have the package installed.
+    # Ship the parsing code with the task, so executors need not have the
+    # package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    cloudpickle.register_pickle_by_value(sys.modules[parser.__module__])
 
     def parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
             for file_name, content in zip(batch["file_name"], batch["content"]):
-                out.extend(parse_file(file_name, bytes(content), kind))
+                out.extend(parser(file_name, bytes(content), kind))
             yield pd.DataFrame(out, columns=names)
 
     n = partitions or int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -192,26 +206,28 @@ def parse_files(files: DataFrame, kind: FileKind, partitions: int | None = None)
     return spread.mapInPandas(parse_batches, schema)
 
 
-def ingest_folder(export_files: DataFrame, folder: str, kind: FileKind,
-                  out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Land one folder's files: write the canonical table and the rejection
-    list as Parquet under ``out_dir`` (which must not exist yet) and return
-    both, read back.  Files are parsed once into a staging table."""
-    files = export_files.where(F.col("folder") == folder)
-    parsed = parse_files(files, kind)
-    table_path, rejected_path = f"{out_dir}/{kind.name}", f"{out_dir}/{kind.name}_rejected"
+def land_parsed(parsed: DataFrame, kind: FileKind, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Write parsed files under ``out_dir`` (which must not exist yet): the
+    canonical table and the rejection list, both returned read back.  Files
+    are parsed once, into a staging table both outputs are cut from."""
+    spark = parsed.sparkSession
     staging = f"{out_dir}/_{kind.name}_parsed"
+    table_path, rejected_path = f"{out_dir}/{kind.name}", f"{out_dir}/{kind.name}_rejected"
     parsed.write.parquet(staging)
-    staged = parsed.sparkSession.read.parquet(staging)
-    rows = staged.where(F.col("rejected").isNull()).select("file_name", *kind.columns)
-    rows.write.parquet(table_path)
-    rejects = staged.where(F.col("rejected").isNotNull()).select(
-        "file_name", F.col("rejected").alias("reason"))
-    rejects.write.parquet(rejected_path)
-    spark = parsed.sparkSession
+    staged = spark.read.parquet(staging)
+    staged.where(F.col("rejected").isNull()).select("file_name", *kind.columns).write.parquet(table_path)
+    staged.where(F.col("rejected").isNotNull()).select(
+        "file_name", F.col("rejected").alias("reason")).write.parquet(rejected_path)
     return spark.read.parquet(table_path), spark.read.parquet(rejected_path)
 
 
+def ingest_folder(export_files: DataFrame, folder: str, kind: FileKind,
+                  out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Land the CSV files of one folder as a canonical table plus rejections."""
+    files = export_files.where(F.col("folder") == folder)
+    return land_parsed(parse_files(files, kind), kind, out_dir)
+
+
 def ingest(export_files: DataFrame, kind_name: str, out_dir: str,
            folder: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Land the files of one kind (``tickets``, ``telemetry`` or ``checks``)."""
