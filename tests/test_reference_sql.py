@@ -14,8 +14,9 @@ QUERIES = reference_queries()
 
 def job(name):
     for m in MODULES:
-        if hasattr(m, name):
-            return getattr(m, name)
+        fn = getattr(m, name, None)
+        if fn is not None and fn.__module__ == m.__name__:
+            return fn
     raise KeyError(name)
 
 
