@@ -356,6 +356,61 @@ _CONTACT_LABEL = (f"(CASE WHEN {_CONTACT_NAME} = '' THEN 'Sin nombre' ELSE {_CON
 CRM_CONTACT_DIM = f"SELECT id AS contact_id, max({_CONTACT_LABEL}) AS label FROM crm_contacts GROUP BY id"
 
 
+# Landing and exports.
+_CONTROL = "[\\x00-\\x08\\x0B\\x0C\\x0E-\\x1F]"
+_TEXT_COLS = [c.strip() for c in _EXPORT_COLS.split(",") if c.strip() not in ("ticket_id", "exported_at")]
+EXPORT_SANITIZE = "SELECT " + ", ".join(
+    c if c in ("ticket_id", "exported_at") else f"regexp_replace(substring({c}, 1, 32000), '{_CONTROL}', '', 'g') AS {c}"
+    for c in (x.strip() for x in _EXPORT_COLS.split(","))) + " FROM ticket_export"
+CSV_EXPORT = "SELECT " + ", ".join(
+    "CAST(ticket_id AS VARCHAR) AS ticket_id" if c == "ticket_id" else
+    ("CASE WHEN epoch_us(exported_at) % 1000000 = 0 THEN strftime(exported_at, '%Y-%m-%d %H:%M:%S') "
+     "ELSE strftime(exported_at, '%Y-%m-%d %H:%M:%S.%f') END AS exported_at") if c == "exported_at" else
+    f"nullif({c}, '') AS {c}"
+    for c in (x.strip() for x in _EXPORT_COLS.split(","))) + " FROM ticket_export"
+UPSERT_TICKET_SNAPSHOTS = f"""SELECT {_EXPORT_COLS} FROM ticket_export
+QUALIFY row_number() OVER (PARTITION BY ticket_id ORDER BY exported_at DESC, export_file DESC) = 1"""
+
+# The export-shaped CRM ticket table of board 5550101.
+_MODIFIED = _parse_ts(_strip("pr.hs_lastmodifieddate"))
+_CRM_SYNC_BODY = f"""o AS (SELECT page_no, unnest(results) AS r FROM crm_ticket_pages),
+ct AS (SELECT r.id AS ticket_id, r.properties AS pr, page_no FROM o WHERE r.properties.hs_pipeline = '5550101'),
+cm AS (SELECT *, {_MODIFIED} AS m FROM ct),
+latest AS (SELECT * FROM cm QUALIFY row_number() OVER (
+  PARTITION BY ticket_id ORDER BY (m IS NOT NULL) DESC, m DESC, page_no DESC) = 1),
+stg AS (SELECT s.id AS stage_id, max(s.label) AS label FROM (SELECT pipeline_id, unnest(stages) AS s FROM crm_stages)
+  WHERE pipeline_id = '5550101' AND s.id IS NOT NULL GROUP BY s.id),
+own AS ({CRM_OWNER_DIM}),
+fc AS ({CRM_FIRST_CONTACT}),
+cdim AS ({CRM_CONTACT_DIM}),
+clab AS (SELECT fc.ticket_id, cdim.label FROM fc JOIN cdim ON CAST(fc.contact_id AS VARCHAR) = cdim.contact_id),
+sync AS (SELECT latest.ticket_id, pr.subject AS subject, coalesce(clab.label, '') AS contact, pr.content AS description,
+  pr.hs_ticket_priority AS priority, coalesce(stg.label, pr.hs_pipeline_stage) AS status, pr.closed_date AS closed_at,
+  pr.createdate AS created_at, pr.hs_resolution AS resolution, pr.hs_ticket_category AS category,
+  coalesce(own.label, '') AS owner, pr.source_type AS source,
+  {_NUM.format(c="pr.hs_time_to_close")} AS close_ms, {_NUM.format(c="pr.hs_time_to_first_response")} AS first_response_ms
+  FROM latest LEFT JOIN stg ON pr.hs_pipeline_stage = stg.stage_id
+  LEFT JOIN own ON pr.hubspot_owner_id = own.owner_id LEFT JOIN clab ON latest.ticket_id = clab.ticket_id)"""
+CRM_TICKET_SYNC = "WITH " + _CRM_SYNC_BODY + "\nSELECT * FROM sync"
+CRM_HEADLINE_KPIS = "WITH " + _CRM_SYNC_BODY + f""",
+ck AS (SELECT *, close_ms / 3600000.0 AS close_hours,
+  coalesce(lower({_strip('resolution')}) = 'sin respuesta', false) OR coalesce(contains(lower(category), 'sin respuesta'), false) AS unanswered,
+  coalesce(contains(lower(status), 'escalar a it'), false) AS escalated_it,
+  {_parse_ts(_strip('closed_at'))} IS NOT NULL AS is_closed FROM sync),
+rc AS (SELECT count(*) FILTER (WHERE n > 1) AS repeat_contacts FROM (
+  SELECT contact, count(*) AS n FROM ck WHERE contact IS NOT NULL GROUP BY contact)),
+base AS (SELECT count(*) AS total, count(*) FILTER (WHERE unanswered) AS unanswered,
+  count(*) FILTER (WHERE is_closed) AS closed, count(*) FILTER (WHERE escalated_it) AS escalated,
+  avg(close_hours) FILTER (WHERE close_hours > 0) AS mean_close_hours,
+  quantile_cont(close_hours, 0.5) FILTER (WHERE close_hours > 0) AS median_close_hours,
+  quantile_cont(close_hours, 0.9) FILTER (WHERE close_hours > 0) AS p90_close_hours FROM ck)
+SELECT CAST(total AS BIGINT) AS total, CAST(unanswered AS BIGINT) AS unanswered,
+  {_pct('unanswered', 'total')} AS unanswered_pct, CAST(closed AS BIGINT) AS closed,
+  CAST(total - closed AS BIGINT) AS open, CAST(escalated AS BIGINT) AS escalated,
+  mean_close_hours, median_close_hours, p90_close_hours,
+  CAST(coalesce((SELECT repeat_contacts FROM rc), 0) AS BIGINT) AS repeat_contacts FROM base"""
+
+
 def reference_queries() -> dict[str, str]:
     """Query name → reference SQL."""
     out = {
@@ -385,6 +440,9 @@ def reference_queries() -> dict[str, str]:
         "check_effectiveness": CHECK_EFFECTIVENESS, "check_effectiveness_by_month": CHECK_EFFECTIVENESS_BY_MONTH,
         "crm_stage_dim": CRM_STAGE_DIM, "crm_owner_dim": CRM_OWNER_DIM,
         "crm_first_contact": CRM_FIRST_CONTACT, "crm_contact_dim": CRM_CONTACT_DIM,
+        "crm_ticket_sync": CRM_TICKET_SYNC, "crm_headline_kpis": CRM_HEADLINE_KPIS,
+        "export_sanitize": EXPORT_SANITIZE, "csv_export": CSV_EXPORT,
+        "upsert_ticket_snapshots": UPSERT_TICKET_SNAPSHOTS,
     }
     names = ("finding_unanswered", "finding_worst_category", "finding_top_repeater", "finding_specialist_share",
              "finding_priority_unused", "finding_resolution_rate", "finding_p90_close", "finding_backlog",
