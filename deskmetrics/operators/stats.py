@@ -41,6 +41,12 @@ def merge_rows(frames: Sequence[DataFrame], by: Sequence[str] = ()) -> DataFrame
     return merged.groupBy(*by).agg(*[F.max(c).alias(c) for c in cols])
 
 
+# Largest number of rows a single task may merge or number on its own.  Above
+# it the distributed paths below are used; the count that decides is itself
+# a distributed job.
+SINGLE_TASK_LIMIT = 1_000_000
+
+
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -55,15 +61,26 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _largest_group(df: DataFrame, keys: Sequence[str]) -> int:
+    """Rows of the largest group of ``df`` (all rows without keys)."""
+    if not keys:
+        return df.count()
+    largest = df.groupBy(*keys).count().agg(F.max("count")).first()[0]
+    return largest or 0
+
+
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
                     names: Sequence[str], by: Sequence[str] = (),
-                    where: Column | None = None) -> DataFrame:
+                    where: Column | None = None,
+                    single_task_limit: int = SINGLE_TASK_LIMIT) -> DataFrame:
     """Exact quantiles of ``value`` per group, with linear interpolation.
 
     Returns one row per group that has at least one non-null value: the ``by``
     columns, ``n`` (values counted) and one column per name in ``names``.
     ``by`` should be a reporting key (month, segment); the per-slice position
-    table holds at most one row per (slice, group).
+    table holds at most one row per (slice, group).  When no group has more
+    than ``single_task_limit`` distinct values (checked first), the built-in
+    weighted ``percentile`` does the same work with less overhead.
     """
     keys = list(by)
     v = F.col(value).cast("double")
@@ -71,6 +88,13 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     src = src.select(*keys, v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
     distinct = src.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_w"))
 
+    if _largest_group(distinct, keys) <= single_task_limit:
+        # Few distinct values: the built-in weighted percentile merges at most
+        # single_task_limit (value, count) pairs per group.
+        found = distinct.groupBy(*keys).agg(
+            F.sum("_w").alias("n"), F.percentile("_v", [float(p) for p in probs], F.col("_w")).alias("_q"))
+        return found.select(*keys, "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+
     nparts = _partitions(df)
     sliced = (distinct.repartitionByRange(nparts, *keys, "_v")
               .withColumn("_pid", F.spark_partition_id()))
@@ -138,14 +162,19 @@ def approx_quantiles(df: DataFrame, value: str, probs: Sequence[float], names: S
     return found.select(*by, "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
+def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
+                single_task_limit: int = SINGLE_TASK_LIMIT) -> DataFrame:
     """Number the rows 1..n in ``order`` without a single-partition window.
 
     ``order`` must be a total order (its keys unique per row).  Rows are
     range-partitioned on the order and sorted inside each slice; a row's rank is
     its slice's offset (from slice sizes, at most one row per partition, so
-    the offset table is broadcast) plus its place in the slice.
+    the offset table is broadcast) plus its place in the slice.  Up to
+    ``single_task_limit`` rows (counted first) are numbered in one task.
     """
+    if df.count() <= single_task_limit:
+        # Few rows: one bounded task numbers them.
+        return df.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("long"))
     nparts = _partitions(df)
     sliced = (df.repartitionByRange(nparts, *order).sortWithinPartitions(*order)
               .withColumn("_pid", F.spark_partition_id())

@@ -199,7 +199,8 @@ def parse_files(files: DataFrame, kind: FileKind, partitions: int | None = None,
             out = []
             for file_name, content in zip(batch["file_name"], batch["content"]):
                 out.extend(parser(file_name, bytes(content), kind))
-            yield pd.DataFrame(out, columns=names)
+            frame = pd.DataFrame(out, columns=names, dtype=object)
+            yield frame.astype({"line_no": "Int64"})
 
     n = partitions or int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = files.select("file_name", "content").repartition(n, "file_name")

@@ -11,7 +11,7 @@ nor applies one twice.
 
 from __future__ import annotations
 
-import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,7 +65,7 @@ def _upsert(state_dir: str):
         if any(e.get("batch") == batch_id for e in log):
             return
         commit = (log[-1]["commit"] + 1) if log else 1
-        version = f"{state_dir}/versions/v{commit}"
+        version = f"{state_dir}/versions/v{commit}-{uuid.uuid4().hex[:12]}"
         if log:
             old = spark.read.parquet(log[-1]["version"])
             merged = old.join(updates.select("ticket_id"), "ticket_id", "left_anti").unionByName(updates)
