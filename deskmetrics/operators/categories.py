@@ -40,14 +40,15 @@ def distribution(df: DataFrame, column: str) -> DataFrame:
     return ranked.select("column", "value", "tickets", "pct", F.col("rank").cast("int").alias("rank"))
 
 
-def _token_counts(df: DataFrame) -> DataFrame:
+def token_counts(df: DataFrame) -> DataFrame:
+    """Occurrences per category token."""
     tokens = explode_categories(df, keep=())
     return tokens.groupBy("token").agg(F.count(F.lit(1)).alias("tokens"))
 
 
 def category_distribution(df: DataFrame) -> DataFrame:
     """Occurrences per category token and their share of all token occurrences."""
-    counts = _token_counts(df)
+    counts = token_counts(df)
     total = counts.agg(F.sum("tokens")).scalar()
     counts = counts.withColumn("pct", rnd(pct("tokens", total), 1))
     ranked = global_rank(counts, [F.col("tokens").desc(), F.col("token").asc()])
@@ -56,14 +57,17 @@ def category_distribution(df: DataFrame) -> DataFrame:
 
 def top_categories(df: DataFrame, k: int = 8) -> DataFrame:
     """The ``k`` most frequent tokens; shares are taken before the cut."""
-    counts = _token_counts(df)
+    counts = token_counts(df)
     total = counts.agg(F.sum("tokens")).scalar()
     counts = counts.withColumn("pct", rnd(pct("tokens", total), 1))
     top = _top(counts, [F.col("tokens").desc(), F.col("token").asc()], k)
     return top.select("token", "tokens", "pct", F.col("rank").cast("int").alias("rank"))
 
 
-def _leak_counts(df: DataFrame, min_tickets: int) -> DataFrame:
+def leak_counts(df: DataFrame, min_tickets: int) -> DataFrame:
+    """Entries and unanswered entries per category token (null category as
+    one 'Sin dato' entry), tokens with at least ``min_tickets`` entries, with
+    the rounded leak rate."""
     pieces = F.split(F.col("category"), ";")
     entries = df.select(F.explode_outer(pieces).alias("_piece"), "unanswered")
     entries = entries.select(F.coalesce(strip("_piece"), F.lit(NO_DATA)).alias("token"), "unanswered")
@@ -73,7 +77,8 @@ def _leak_counts(df: DataFrame, min_tickets: int) -> DataFrame:
     return counts.withColumn("leak_pct", rnd(pct("unanswered", "tickets"), 0))
 
 
-def _leak_order():
+def leak_order():
+    """Rounded leak rate descending, then token."""
     return [F.col("leak_pct").desc(), F.col("token").asc()]
 
 
@@ -81,12 +86,12 @@ def category_leak_rate(df: DataFrame, min_tickets: int = DEFAULT_THRESHOLDS.leak
     """Per category token: entries, unanswered entries and the rounded leak
     rate, for tokens with at least ``min_tickets`` entries.  A null category
     is one 'Sin dato' entry."""
-    ranked = global_rank(_leak_counts(df, min_tickets), _leak_order())
+    ranked = global_rank(leak_counts(df, min_tickets), leak_order())
     return ranked.select("token", "tickets", "unanswered", "leak_pct", F.col("rank").cast("int").alias("rank"))
 
 
 def top_leak_categories(df: DataFrame, k: int = 8,
                         min_tickets: int = DEFAULT_THRESHOLDS.leak_min_tickets) -> DataFrame:
     """The ``k`` tokens with the highest rounded leak rate."""
-    top = _top(_leak_counts(df, min_tickets), _leak_order(), k)
+    top = _top(leak_counts(df, min_tickets), leak_order(), k)
     return top.select("token", "tickets", "unanswered", "leak_pct", F.col("rank").cast("int").alias("rank"))

@@ -1,0 +1,49 @@
+"""A commit log of JSON entries in a shared folder (any Hadoop file system).
+
+Jobs that keep a current-state table write a new version folder first and
+then one log entry naming it; readers trust only versions named in the log.
+"""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.sql import SparkSession
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def read_log(spark: SparkSession, state_dir: str) -> list[dict]:
+    """Entries of ``state_dir/log`` in commit order (empty when none)."""
+    fs, log = _fs(spark, f"{state_dir}/log")
+    if not fs.exists(log):
+        return []
+    entries = []
+    for status in fs.listStatus(log):
+        if status.getPath().getName().endswith(".json"):
+            stream = fs.open(status.getPath())
+            try:
+                raw = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            finally:
+                stream.close()
+            entries.append(json.loads(raw))
+    return sorted(entries, key=lambda e: e["commit"])
+
+
+def write_log(spark: SparkSession, state_dir: str, entry: dict) -> None:
+    """Add entry ``entry['commit']``; fails if that commit already exists."""
+    fs, path = _fs(spark, f"{state_dir}/log/{entry['commit']}.json")
+    out = fs.create(path, False)
+    try:
+        out.write(bytearray(json.dumps(entry).encode("utf-8")))
+    finally:
+        out.close()

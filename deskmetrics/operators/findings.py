@@ -17,7 +17,7 @@ from deskmetrics.config import (DEFAULT_PRIORITY_PHRASE, DEFAULT_THRESHOLDS, LEV
                                 LEVEL_CRITICAL, LEVEL_INFO, LEVEL_OK, LEVEL_ORDER,
                                 RESOLVED_PHRASE, SEGMENT_SPECIALIST, UNANSWERED_PHRASE, Thresholds)
 from deskmetrics.functions import pct
-from deskmetrics.operators.categories import _leak_counts
+from deskmetrics.operators.categories import leak_counts
 from deskmetrics.operators.kpis import contact_counts, positive_close
 from deskmetrics.operators.recurrence import contact_groups, top_group
 from deskmetrics.operators.stats import exact_quantiles, merge_rows
@@ -74,7 +74,7 @@ def finding_figures(df: DataFrame, t: Thresholds = DEFAULT_THRESHOLDS,
 
 def _worst_category(df: DataFrame, t: Thresholds) -> DataFrame:
     """The token with the highest rounded leak rate, the unanswered category excluded."""
-    leaks = _leak_counts(df, t.leak_min_tickets).where(~F.lower("token").contains(UNANSWERED_PHRASE))
+    leaks = leak_counts(df, t.leak_min_tickets).where(~F.lower("token").contains(UNANSWERED_PHRASE))
     worst = leaks.agg(F.min_by(F.struct("token", "leak_pct", "unanswered", "tickets"),
                                F.struct(-F.col("leak_pct"), F.col("token"))).alias("_w"))
     return worst.select(F.col("_w.token").alias("worst_token"), F.col("_w.leak_pct").alias("worst_leak"),

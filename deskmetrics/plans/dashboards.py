@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from deskmetrics.config import DEFAULT_PIPELINE, SEGMENTS
 from deskmetrics.operators import (categories, checks, findings, kpis, recurrence, sla, telemetry,
                                    views)
+from deskmetrics.operators.commit_log import path_exists
 from deskmetrics.operators.enrich import backfill_ticket_columns, enrich_tickets
 from deskmetrics.operators.stats import merge_rows
 from deskmetrics.session import job_dir
@@ -150,7 +151,7 @@ def _refresh(data_dir: str, out: str, pipeline: str):
     def run(_new_pages: DataFrame, batch_id: int) -> None:
         spark = _new_pages.sparkSession
         target = f"{out}/refresh-{batch_id:06d}"
-        if _exists(spark, f"{target}/_DONE"):
+        if path_exists(spark, f"{target}/_DONE"):
             return
         t = lambda name: read_table(spark, data_dir, name)
         table = crm.ticket_sync(t("crm_ticket_pages"), t("crm_stages"), t("crm_owners"),
@@ -162,12 +163,6 @@ def _refresh(data_dir: str, out: str, pipeline: str):
     return run
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def crm_dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                           pipeline: str = DEFAULT_PIPELINE, interval: str = "15 minutes",
                           once: bool = True) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deskmetrics.functions import parse_timestamp
-from deskmetrics.operators.snapshots import _fs, _read_log, _write_log
+from deskmetrics.operators.commit_log import read_log, write_log
 from deskmetrics.sources.crm import ticket_objects
 
 STATE_COLUMNS = ("ticket_id", "pipeline_id", "stage_id", "resolution", "owner_id", "modified_at",
@@ -61,7 +61,7 @@ def latest_ticket_versions(pages: DataFrame) -> DataFrame:
 def _upsert(state_dir: str):
     def apply(updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
-        log = _read_log(spark, state_dir)
+        log = read_log(spark, state_dir)
         if any(e.get("batch") == batch_id for e in log):
             return
         commit = (log[-1]["commit"] + 1) if log else 1
@@ -72,7 +72,7 @@ def _upsert(state_dir: str):
         else:
             merged = updates
         merged.select(*STATE_COLUMNS).write.parquet(version)
-        _write_log(spark, state_dir, {"commit": commit, "version": version, "batch": batch_id,
+        write_log(spark, state_dir, {"commit": commit, "version": version, "batch": batch_id,
                                       "exports": []})
     return apply
 
@@ -95,7 +95,7 @@ def run_ticket_state(spark: SparkSession, folder: str, state_dir: str, checkpoin
 
 def ticket_state(spark: SparkSession, state_dir: str) -> DataFrame:
     """The current-state table as last committed."""
-    log = _read_log(spark, state_dir)
+    log = read_log(spark, state_dir)
     if not log:
         raise ValueError(f"no committed state in {state_dir}")
     return spark.read.parquet(log[-1]["version"])
