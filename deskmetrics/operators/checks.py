@@ -11,19 +11,22 @@ from deskmetrics.functions import lower_strip, pct, to_number
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
-def _iso_date(c: str) -> Column:
-    return F.when(F.col(c).rlike(ISO_DATE), F.col(c).try_cast("date"))
+def _iso_date(c: Column) -> Column:
+    return F.when(c.rlike(ISO_DATE), c.try_cast("date"))
 
 
 def load_checks(raw: DataFrame) -> DataFrame:
     """Typed check log: rows without a specialist dropped (legend rows with
-    text stay), counts and rate as numbers, ISO dates as dates, text verbatim."""
+    text stay), counts and rate as numbers, ISO dates as dates, text verbatim.
+    Absent columns come out null (and so count zero downstream)."""
+    text = lambda c: F.col(c) if c in raw.columns else F.lit(None).cast("string")
     kept = raw.where(F.col("specialist").isNotNull())
     return kept.select(
-        "report_month", "specialist", "kind", "manager",
-        *[to_number(c).alias(c) for c in ("sessions", "incident_sessions", "incident_rate")],
-        _iso_date("checked_on").alias("checked_on"), "check_state", "initial_result", "action",
-        _iso_date("followed_up_on").alias("followed_up_on"), "followup_result")
+        *[text(c).alias(c) for c in ("report_month", "specialist", "kind", "manager")],
+        *[to_number(text(c)).alias(c) for c in ("sessions", "incident_sessions", "incident_rate")],
+        _iso_date(text("checked_on")).alias("checked_on"),
+        *[text(c).alias(c) for c in ("check_state", "initial_result", "action")],
+        _iso_date(text("followed_up_on")).alias("followed_up_on"), text("followup_result").alias("followup_result"))
 
 
 def _effectiveness_aggs():

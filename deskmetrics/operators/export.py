@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DoubleType, FloatType, StringType
 
 from deskmetrics.config import EXPORT_TEXT_LIMIT
 
@@ -26,11 +26,15 @@ def sanitize_text(c: Column, limit: int = EXPORT_TEXT_LIMIT) -> Column:
 
 def export_sanitize(df: DataFrame, keep: tuple[str, ...] = ("ticket_id", "exported_at"),
                     limit: int = EXPORT_TEXT_LIMIT) -> DataFrame:
-    """Every text column cut and cleaned for spreadsheet export; others unchanged."""
+    """Every text column cut and cleaned for spreadsheet export; ±infinity in
+    floating-point columns becomes null (a cell cannot hold it); others unchanged."""
     cols = []
     for field in df.schema.fields:
+        c = F.col(field.name)
         if isinstance(field.dataType, StringType) and field.name not in keep:
-            cols.append(sanitize_text(F.col(field.name), limit).alias(field.name))
+            cols.append(sanitize_text(c, limit).alias(field.name))
+        elif isinstance(field.dataType, (DoubleType, FloatType)):
+            cols.append(F.when(F.abs(c) != float("inf"), c).alias(field.name))
         else:
             cols.append(F.col(field.name))
     return df.select(*cols)

@@ -13,14 +13,25 @@ TELEMETRY_COLUMNS = ("report_month", "specialist", "kind", "manager", *COUNT_COL
 DEFAULT_MIN_SESSIONS = 20
 
 
+def _text(df: DataFrame, c: str):
+    return F.col(c) if c in df.columns else F.lit(None).cast("string")
+
+
 def load_telemetry(raw: DataFrame) -> DataFrame:
     """Typed telemetry: rows without a specialist dropped; counts and the
-    stored rate as numbers (junk → null); the six metrics with junk as 0."""
+    stored rate as numbers (junk → null); the six metrics with junk as 0.
+
+    Absent text and count columns come out null; an absent kind or metric
+    column stays absent, so the headline counts every row as a specialist
+    and incident reports cover only the metrics a report has.
+    """
     kept = raw.where(F.col("specialist").isNotNull())
+    kind = [F.col("kind")] if "kind" in raw.columns else []
     return kept.select(
-        "report_month", "specialist", "kind", "manager",
-        *[to_number(c).alias(c) for c in COUNT_COLUMNS],
-        *[to_metric(c).alias(c) for c in INCIDENT_METRICS])
+        _text(raw, "report_month").alias("report_month"), "specialist", *kind,
+        _text(raw, "manager").alias("manager"),
+        *[to_number(_text(raw, c)).alias(c) for c in COUNT_COLUMNS],
+        *[to_metric(c).alias(c) for c in INCIDENT_METRICS if c in raw.columns])
 
 
 def telemetry_filter(typed: DataFrame, min_sessions: float = DEFAULT_MIN_SESSIONS,
@@ -32,38 +43,44 @@ def telemetry_filter(typed: DataFrame, min_sessions: float = DEFAULT_MIN_SESSION
     return typed.where(cond)
 
 
-def _headline_aggs():
+def _headline_aggs(typed: DataFrame):
     sessions = F.coalesce(F.sum("sessions"), F.lit(0.0)).cast("long")
     incidents = F.coalesce(F.sum("incident_sessions"), F.lit(0.0)).cast("long")
-    return [F.count_if(F.col("kind") == KIND_SPECIALIST).alias("specialists"),
+    # A report without a kind column counts every row as a specialist.
+    specialist = (F.col("kind") == KIND_SPECIALIST) if "kind" in typed.columns else F.lit(True)
+    return [F.count_if(specialist).alias("specialists"),
             sessions.alias("sessions"), incidents.alias("incident_sessions")]
 
 
 def telemetry_kpis(typed: DataFrame) -> DataFrame:
     """Specialists, sessions, sessions with an incident and the incident share."""
-    out = typed.agg(*_headline_aggs())
+    out = typed.agg(*_headline_aggs(typed))
     return out.withColumn("incident_pct", pct("incident_sessions", "sessions"))
 
 
 def telemetry_monthly_kpis(typed: DataFrame) -> DataFrame:
     """The platform headline per report month."""
-    out = typed.groupBy("report_month").agg(*_headline_aggs())
+    out = typed.groupBy("report_month").agg(*_headline_aggs(typed))
     return out.withColumn("incident_pct", pct("incident_sessions", "sessions"))
 
 
 def incidents_by_type(typed: DataFrame) -> DataFrame:
     """Events, affected rows, share of all events and severity per metric.
 
-    One pass computes all six sums; the six result rows are then ranked in a
-    single small task.
+    One pass computes all sums; the (at most six) result rows are then ranked
+    in a single small task.  Only metrics present in the report are listed.
     """
+    metrics = [m for m in INCIDENT_METRICS if m in typed.columns]
+    if not metrics:
+        return typed.sparkSession.createDataFrame(
+            [], "metric string, events bigint, affected bigint, pct double, tier string, rank int")
     aggs = []
-    for m in INCIDENT_METRICS:
+    for m in metrics:
         aggs += [F.coalesce(F.sum(m), F.lit(0.0)).cast("long").alias(f"{m}__events"),
                  F.count_if(F.col(m) > 0).alias(f"{m}__affected")]
     wide = typed.agg(*aggs)
     rows = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(f"{m}__events").alias("events"),
-                              F.col(f"{m}__affected").alias("affected")) for m in INCIDENT_METRICS])
+                              F.col(f"{m}__affected").alias("affected")) for m in metrics])
     long = wide.select(F.inline(rows))
     total = F.sum("events").over(Window.partitionBy())
     long = long.withColumn("pct", rnd(pct("events", total), 1))

@@ -18,13 +18,17 @@ def unanswered_criterion(df: DataFrame, criterion: str = "either") -> DataFrame:
                      unanswered_by(criterion).alias("unanswered"))
 
 
-def filter_view(df: DataFrame, segments: Sequence[str], priorities: Sequence[str],
-                statuses: Sequence[str], unanswered_only: bool = False) -> DataFrame:
+def filter_view(df: DataFrame, segments: Sequence[str] | None, priorities: Sequence[str] | None,
+                statuses: Sequence[str] | None, unanswered_only: bool = False) -> DataFrame:
     """Tickets whose segment, priority and status are in the given lists
-    (missing priority or status read as 'Sin dato'); an empty list keeps none."""
+    (missing priority or status read as 'Sin dato'); an empty list keeps
+    none, ``None`` leaves that facet unfiltered."""
     derived = df if "segment" in df.columns else with_contact_parts(df)
-    cond = (F.col("segment").isin(list(segments)) & no_data("priority").isin(list(priorities))
-            & no_data("status").isin(list(statuses)))
+    cond = F.lit(True)
+    for values, value in ((segments, F.col("segment")), (priorities, no_data("priority")),
+                          (statuses, no_data("status"))):
+        if values is not None:
+            cond = cond & value.isin(list(values))
     if unanswered_only:
         cond = cond & unanswered_by("either")
     return derived.where(cond).select(*df.columns)
@@ -40,26 +44,37 @@ def contact_drilldown(df: DataFrame, name: str) -> DataFrame:
                        rnd(F.col("close_hours") / 24.0, 1).alias("close_days"))
 
 
-def explorer_search(df: DataFrame, term: str | None) -> DataFrame:
+def explorer_search(df: DataFrame, term: str | None, literal: bool = False) -> DataFrame:
     """Tickets whose lower-cased name, category or description matches the
-    term as a regular expression; a blank term keeps every row."""
+    term as a regular expression (or contains it, with ``literal``); a blank
+    term keeps every row and null cells never match."""
     needle = (term or "").strip().lower()
     if not needle:
         return df
     hit = F.lit(False)
     for c in ("subject", "category", "description"):
-        hit = hit | F.coalesce(F.lower(F.col(c)).rlike(needle), F.lit(False))
+        text = F.lower(F.col(c))
+        found = text.contains(needle) if literal else text.rlike(needle)
+        hit = hit | F.coalesce(found, F.lit(False))
     return df.where(hit)
 
 
-def explorer_columns(df: DataFrame) -> DataFrame:
-    """The explorer table: identity, segment, labels, close date, days, SLAs, flag."""
+EXPLORER_COLUMNS = ("ticket_id", "subject", "segment", "category", "resolution", "priority", "status",
+                    "closed_ts", "close_days", "sla_first", "sla_close", "unanswered")
+
+
+def explorer_columns(df: DataFrame, columns: Sequence[str] = EXPLORER_COLUMNS) -> DataFrame:
+    """The explorer table: identity, segment, labels, close date, days to
+    close (1 decimal), SLA states and the unanswered flag; ``columns`` picks
+    any of them, in the order given."""
+    unknown = [c for c in columns if c not in EXPLORER_COLUMNS]
+    if unknown:
+        raise ValueError(f"unknown explorer columns {unknown}")
     derived = with_close_hours(with_contact_parts(df))
-    return derived.select(
-        "ticket_id", "subject", "segment", "category", "resolution", "priority", "status",
-        parse_timestamp("closed_at").alias("closed_ts"),
-        rnd(F.col("close_hours") / 24.0, 1).alias("close_days"),
-        "sla_first", "sla_close", unanswered_by("either").alias("unanswered"))
+    exprs = {c: F.col(c) for c in EXPLORER_COLUMNS}
+    exprs.update(closed_ts=parse_timestamp("closed_at"), close_days=rnd(F.col("close_hours") / 24.0, 1),
+                 unanswered=unanswered_by("either"))
+    return derived.select(*[exprs[c].alias(c) for c in columns])
 
 
 def specialist_tickets(df: DataFrame) -> DataFrame:

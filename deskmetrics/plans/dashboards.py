@@ -21,7 +21,7 @@ from deskmetrics.operators.commit_log import path_exists
 from deskmetrics.operators.enrich import backfill_ticket_columns, enrich_tickets
 from deskmetrics.operators.stats import merge_rows
 from deskmetrics.session import job_dir
-from deskmetrics.sources import crm, csv_files
+from deskmetrics.sources import crm, loaders
 from deskmetrics.sources.tables import TICKET_EXPORT_COLUMNS, read_table
 from deskmetrics.streaming.crm_stream import page_stream
 
@@ -85,33 +85,21 @@ def ticket_dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str |
                              priorities: Sequence[str] | None = None,
                              statuses: Sequence[str] | None = None,
                              unanswered_only: bool = False) -> DataFrame:
-    """Land the ticket files, enrich, write the ticket table and every report
-    for the chosen view; returns the view's findings.
+    """Land the ticket files (CSV or workbook), enrich, write the ticket
+    table and every report for the chosen view; returns the view's findings.
 
-    ``priorities`` / ``statuses`` default to every value present.
+    ``priorities`` / ``statuses`` of ``None`` keep every value.
     """
     out = out_dir or job_dir(spark, "ticket-dashboard")
     export_files = read_table(spark, data_dir, "export_files")
-    raw, _rejected = csv_files.ingest(export_files, "tickets", f"{out}/landed")
+    raw, _rejected = loaders.load_files(export_files, "tickets", f"{out}/landed")
     enrich_tickets(landed_tickets(raw, export_files)).write.parquet(f"{out}/tickets")
     enriched = spark.read.parquet(f"{out}/tickets")
-    if priorities is None and statuses is None and not unanswered_only and set(segments) >= set(SEGMENTS):
-        view = enriched
-    else:
-        view = views.filter_view(enriched, segments,
-                                 priorities if priorities is not None else _all(enriched, "priority"),
-                                 statuses if statuses is not None else _all(enriched, "status"),
-                                 unanswered_only)
+    view = views.filter_view(enriched, segments, priorities, statuses, unanswered_only)
     _write_all(ticket_reports(enriched, view), out)
     return spark.read.parquet(f"{out}/reports/findings")
 
 
-def _all(df: DataFrame, column: str) -> list[str]:
-    """Every value of a label column (null as 'Sin dato'): a short list of labels."""
-    values = df.select(F.coalesce(F.col(column), F.lit("Sin dato")).alias("v")).distinct().limit(10_000)
-    return [r.v for r in values.collect()]
-
-
 def platform_health_report(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                            min_sessions: float = 20, manager: str | None = None,
                            metric: str = "network") -> DataFrame:
@@ -123,8 +111,8 @@ def platform_health_report(spark: SparkSession, data_dir: str, out_dir: str | No
     out = out_dir or job_dir(spark, "platform-health")
     export_files = read_table(spark, data_dir, "export_files")
     month = export_files.select("file_name", F.date_format("modified_at", "yyyy-MM").alias("report_month"))
-    raw_tel, _ = csv_files.ingest(export_files, "telemetry", f"{out}/landed")
-    raw_chk, _ = csv_files.ingest(export_files, "checks", f"{out}/landed")
+    raw_tel, _ = loaders.load_files(export_files, "telemetry", f"{out}/landed")
+    raw_chk, _ = loaders.load_files(export_files, "checks", f"{out}/landed")
     telemetry.load_telemetry(raw_tel.join(month, "file_name", "left")).write.parquet(f"{out}/telemetry")
     checks.load_checks(raw_chk.join(month, "file_name", "left")).write.parquet(f"{out}/checks")
     tel = spark.read.parquet(f"{out}/telemetry")

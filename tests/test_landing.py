@@ -128,3 +128,28 @@ def test_snapshots_resume_after_stop(spark, scratch):
     out = snapshots.upsert_exports(spark, exports, state)
     assert [(r.ticket_id, r.status) for r in out.collect()] == [(1, "Cerrado")]
     assert snapshots.merged_exports(spark, state) == {"e1", "e2"}
+
+
+def test_loaders_route_by_extension_and_rename_headers(spark, scratch):
+    from deskmetrics.sources import loaders
+    files = files_table(spark, [("t/a.csv", "tickets", TICKET_CSV), ("t/bad.xlsx", "tickets", b"not a zip")])
+    rows, rejected = loaders.load_files(files, "tickets", os.path.join(scratch, "out"))
+    assert rows.count() == 3
+    assert [(r.file_name, r.reason) for r in rejected.collect()] == [("t/bad.xlsx", "not a readable workbook")]
+    df = spark.createDataFrame([("1", "A", "x", "B")], "`Ticket ID` string, `Categoría` string, Otra string, "
+                                                      "`  CATEGORÍA ` string")
+    renamed = loaders.canonical_columns(df)
+    assert renamed.columns == ["ticket_id", "Otra", "category"] and renamed.first().category == "B"
+    loaders.check_ticket_columns(renamed.withColumnRenamed("Otra", "contact"))
+    import pytest
+    with pytest.raises(ValueError):
+        loaders.check_ticket_columns(renamed)
+
+
+def test_explorer_modes(spark):
+    from deskmetrics.operators import views
+    df = tickets(spark, [{"subject": "Audio (a.b)"}, {"subject": "audio axb"}, {"description": None}])
+    assert views.explorer_search(df, "a.b").count() == 2
+    assert views.explorer_search(df, " A.B ", literal=True).count() == 1
+    assert views.explorer_search(df, "   ").count() == 3
+    assert views.explorer_columns(df, ["segment", "ticket_id"]).columns == ["segment", "ticket_id"]

@@ -73,3 +73,17 @@ def test_incident_tiers(spark):
     assert out["network"].events == 34 and out["call_errors"].events == 0
     assert out["audio_video"].tier == "Alto" and out["reloads"].tier == "Medio"
     assert out["js_errors"].tier == "Bajo"
+
+
+def test_absent_columns(spark):
+    raw = spark.createDataFrame([("Ana", "30", "2")], "specialist string, sessions string, network string")
+    typed = telemetry.load_telemetry(raw)
+    assert "kind" not in typed.columns and typed.first().incident_rate is None
+    k = telemetry.telemetry_kpis(typed).first()
+    assert (k.specialists, k.sessions) == (1, 30)
+    assert [(r.metric, r.events, r.pct) for r in telemetry.incidents_by_type(typed).collect()] == \
+        [("network", 2, 100.0)]
+    assert telemetry.incidents_by_type(typed.drop("network")).count() == 0
+    chk = checks.load_checks(spark.createDataFrame([("Ana",)], "specialist string"))
+    r = checks.check_effectiveness(chk).first()
+    assert (r.rows, r.done, r.bad, r.improved, r.improved_pct) == (1, 0, 0, 0, 0.0)
