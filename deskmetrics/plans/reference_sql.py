@@ -411,6 +411,24 @@ SELECT CAST(total AS BIGINT) AS total, CAST(unanswered AS BIGINT) AS unanswered,
   CAST(coalesce((SELECT repeat_contacts FROM rc), 0) AS BIGINT) AS repeat_contacts FROM base"""
 
 
+# Team workload.
+OWNER_WORKLOAD = TICKET_ROWS + f""", o AS (SELECT *, CASE WHEN coalesce(trim(owner), '') = '' THEN 'Sin dato' ELSE owner END AS owner_label FROM tk),
+g AS (SELECT owner_label, count(*) AS tickets, count(*) FILTER (WHERE unanswered) AS u,
+  count(*) FILTER (WHERE NOT is_closed) AS open,
+  quantile_cont(close_days, 0.5) FILTER (WHERE close_hours > 0) AS med,
+  quantile_cont(close_days, 0.9) FILTER (WHERE close_hours > 0) AS p90 FROM o GROUP BY owner_label)
+SELECT owner_label AS owner, CAST(tickets AS BIGINT) AS tickets, CAST(u AS BIGINT) AS unanswered,
+  {_pct('u', 'tickets')} AS unanswered_pct, CAST(open AS BIGINT) AS open,
+  med AS median_close_days, p90 AS p90_close_days FROM g"""
+OPEN_BACKLOG_AGE = TICKET_ROWS + """, a AS (SELECT export_file, exported_at, created_ts,
+  (epoch_us(exported_at) - epoch_us(created_ts)) / 86400000000.0 AS age FROM tk WHERE NOT is_closed),
+b AS (SELECT export_file, exported_at, CASE WHEN created_ts IS NULL THEN 'Sin dato' WHEN age < 1 THEN '0-1 d'
+  WHEN age < 3 THEN '1-3 d' WHEN age < 7 THEN '3-7 d' WHEN age < 14 THEN '7-14 d' WHEN age < 30 THEN '14-30 d'
+  ELSE '30+ d' END AS age_bucket FROM a)
+SELECT export_file, max(exported_at) AS exported_at, age_bucket, CAST(count(*) AS BIGINT) AS open_tickets
+FROM b GROUP BY export_file, age_bucket"""
+
+
 def reference_queries() -> dict[str, str]:
     """Query name → reference SQL."""
     out = {
@@ -443,6 +461,7 @@ def reference_queries() -> dict[str, str]:
         "crm_ticket_sync": CRM_TICKET_SYNC, "crm_headline_kpis": CRM_HEADLINE_KPIS,
         "export_sanitize": EXPORT_SANITIZE, "csv_export": CSV_EXPORT,
         "upsert_ticket_snapshots": UPSERT_TICKET_SNAPSHOTS,
+        "owner_workload": OWNER_WORKLOAD, "open_backlog_age": OPEN_BACKLOG_AGE,
     }
     names = ("finding_unanswered", "finding_worst_category", "finding_top_repeater", "finding_specialist_share",
              "finding_priority_unused", "finding_resolution_rate", "finding_p90_close", "finding_backlog",

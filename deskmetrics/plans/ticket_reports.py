@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskmetrics.operators import categories, findings as rules, kpis, recurrence, sla, views
+from deskmetrics.operators import categories, findings as rules, kpis, recurrence, sla, views, workload
 from deskmetrics.operators.enrich import derive_tickets
 from deskmetrics.operators.telemetry import load_telemetry
 from deskmetrics.sources.tables import read_table
@@ -233,3 +233,12 @@ def findings(spark, data_dir):
 
 def findings_summary(spark, data_dir):
     return rules.findings_summary(derived_rows(spark, data_dir))
+
+
+# Team workload.
+def owner_workload(spark, data_dir):
+    return workload.owner_workload(derived_rows(spark, data_dir))
+
+
+def open_backlog_age(spark, data_dir):
+    return workload.open_backlog_age(derived_rows(spark, data_dir))
