@@ -22,6 +22,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths matching a glob pattern (empty when none)."""
+    fs, p = _fs(spark, pattern)
+    found = fs.globStatus(p)
+    return [str(st.getPath()) for st in found] if found else []
+
+
 def read_log(spark: SparkSession, state_dir: str) -> list[dict]:
     """Entries of ``state_dir/log`` in commit order (empty when none)."""
     fs, log = _fs(spark, f"{state_dir}/log")

@@ -9,6 +9,7 @@ landing work is done once however many reports follow.
 from __future__ import annotations
 
 from collections.abc import Sequence
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from deskmetrics.config import DEFAULT_PIPELINE, SEGMENTS
 from deskmetrics.operators import (categories, checks, findings, kpis, recurrence, sla, telemetry,
                                    views)
-from deskmetrics.operators.commit_log import path_exists
+from deskmetrics.operators.commit_log import glob_paths
 from deskmetrics.operators.enrich import backfill_ticket_columns, enrich_tickets
 from deskmetrics.operators.stats import merge_rows
 from deskmetrics.session import job_dir
@@ -69,13 +70,12 @@ def ticket_reports(enriched: DataFrame, view: DataFrame) -> dict[str, DataFrame]
     return reports
 
 
-def _write_all(reports: dict[str, DataFrame], out: str, mode: str = "errorifexists",
-               threads: int = 8) -> None:
+def _write_all(reports: dict[str, DataFrame], out: str, threads: int = 8) -> None:
     """Write every report; the small report jobs are submitted from several
     threads so the scheduler runs them side by side."""
     def write(item):
         name, df = item
-        df.write.mode(mode).parquet(f"{out}/reports/{name}")
+        df.write.parquet(f"{out}/reports/{name}")
     with ThreadPoolExecutor(max_workers=threads) as pool:
         list(pool.map(write, reports.items()))
 
@@ -138,16 +138,18 @@ def platform_health_report(spark: SparkSession, data_dir: str, out_dir: str | No
 def _refresh(data_dir: str, out: str, pipeline: str):
     def run(_new_pages: DataFrame, batch_id: int) -> None:
         spark = _new_pages.sparkSession
-        target = f"{out}/refresh-{batch_id:06d}"
-        if path_exists(spark, f"{target}/_DONE"):
+        if glob_paths(spark, f"{out}/refresh-{batch_id:06d}-*/_DONE"):
             return
+        # each attempt writes its own folder, so a restart never touches the
+        # files of an attempt that stopped half way
+        target = f"{out}/refresh-{batch_id:06d}-{uuid.uuid4().hex[:12]}"
         t = lambda name: read_table(spark, data_dir, name)
         table = crm.ticket_sync(t("crm_ticket_pages"), t("crm_stages"), t("crm_owners"),
                                 t("crm_assoc_batches"), t("crm_contacts"), pipeline)
-        enrich_tickets(backfill_ticket_columns(table), duration_mode="ms").write.mode("overwrite").parquet(f"{target}/tickets")
+        enrich_tickets(backfill_ticket_columns(table), duration_mode="ms").write.parquet(f"{target}/tickets")
         enriched = spark.read.parquet(f"{target}/tickets")
-        _write_all(ticket_reports(enriched, enriched), target, mode="overwrite")
-        spark.createDataFrame([(batch_id,)], "batch long").write.mode("overwrite").parquet(f"{target}/_DONE")
+        _write_all(ticket_reports(enriched, enriched), target)
+        spark.createDataFrame([(batch_id, target)], "batch long, folder string").write.parquet(f"{target}/_DONE")
     return run
 
 
@@ -159,8 +161,9 @@ def crm_dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | Non
     rewrite every report under ``refresh-<batch>``.  With ``once`` the stream
     processes what has landed and stops; returns the latest headline figures.
 
-    A refresh folder is finished when its ``_DONE`` marker exists; a restart
-    redoes an unfinished refresh in place and skips finished ones.
+    A refresh is finished when its attempt folder holds a ``_DONE`` marker; a
+    restart skips finished refreshes and redoes an unfinished one in a new
+    attempt folder.
     """
     out = out_dir or job_dir(spark, "crm-dashboard")
     schema = read_table(spark, data_dir, "crm_ticket_pages").schema
@@ -172,5 +175,5 @@ def crm_dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | Non
     if not once:
         return None
     query.awaitTermination()
-    done = spark.read.parquet(f"{out}/refresh-*/_DONE").agg(F.max("batch")).first()[0]
-    return spark.read.parquet(f"{out}/refresh-{done:06d}/reports/headline_kpis")
+    done = spark.read.parquet(f"{out}/refresh-*/_DONE").orderBy(F.col("batch").desc()).first()
+    return spark.read.parquet(f"{done.folder}/reports/headline_kpis")
