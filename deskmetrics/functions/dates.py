@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from deskmetrics.functions._cache import reusable
 from deskmetrics.functions.text import _col, strip
 
 # ISO date, optionally with a time (space or 'T'), a fraction and 'Z' or an offset ±HH:MM.
@@ -14,6 +15,7 @@ ISO_PATTERN = (r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
 DAY_FIRST_PATTERN = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2})$"
 
 
+@reusable
 def parse_timestamp(c: Column | str) -> Column:
     """Parse ISO or day-first date text into a UTC ``timestamp_ntz``.
 
@@ -21,7 +23,13 @@ def parse_timestamp(c: Column | str) -> Column:
     is taken as UTC.  Junk, empty text and impossible dates give null.  The
     result never depends on the session time zone.
     """
-    s = strip(_col(c))
+    return parse_stripped_timestamp(strip(_col(c)))
+
+
+@reusable
+def parse_stripped_timestamp(s: Column | str) -> Column:
+    """``parse_timestamp`` of text already stripped of surrounding space."""
+    s = _col(s)
     iso = lambda i: F.regexp_extract(s, ISO_PATTERN, i)
     dmy = lambda i: F.regexp_extract(s, DAY_FIRST_PATTERN, i)
     time_part = F.when(iso(2) == "", F.lit("00:00:00")).otherwise(iso(2))

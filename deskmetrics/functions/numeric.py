@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from deskmetrics.functions._cache import reusable
 from deskmetrics.functions.text import _col
 
 
+@reusable
 def to_number(c: Column | str) -> Column:
     """Text read as a decimal number (``26`` and ``26.0`` are equal); junk,
     null and NaN give null."""
@@ -15,6 +17,7 @@ def to_number(c: Column | str) -> Column:
     return F.when(~F.isnan(v), v)
 
 
+@reusable
 def to_metric(c: Column | str) -> Column:
     """An event count where ``-``, ``–``, junk and null all mean zero."""
     return F.coalesce(to_number(c), F.lit(0.0))

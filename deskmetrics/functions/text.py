@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from deskmetrics.functions._cache import reusable
 from deskmetrics.config import NO_DATA
 
 # Leading or trailing Unicode white space (tabs, no-break and ideographic spaces included).
@@ -15,16 +16,19 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+@reusable
 def strip(c: Column | str) -> Column:
     """Remove surrounding Unicode white space; ``trim`` only removes ASCII spaces."""
     return F.regexp_replace(_col(c), _EDGE_SPACE, "")
 
 
+@reusable
 def lower_strip(c: Column | str) -> Column:
     """Stripped and lower-cased text."""
     return F.lower(strip(c))
 
 
+@reusable
 def no_data(c: Column | str) -> Column:
     """A missing value read as the ``Sin dato`` label."""
     return F.coalesce(_col(c), F.lit(NO_DATA))

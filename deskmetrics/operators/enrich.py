@@ -14,7 +14,10 @@ from deskmetrics.config import (CLOSED_BY_IT_PHRASE, DEFAULT_COMPANY_MARKER, ESC
                                 SEGMENT_SPECIALIST, SEGMENT_STAFF, UNANSWERED_PHRASE)
 from deskmetrics.sources.tables import TICKET_EXPORT_COLUMNS
 from deskmetrics.functions import (clean_name, contact_segment, extract_email, hms_to_hours,
-                                   lower_strip, ms_to_hours, parse_timestamp)
+                                   lower_strip, ms_to_hours, parse_timestamp, strip)
+from deskmetrics.functions.contact import contact_segment_stripped
+from deskmetrics.functions.dates import parse_stripped_timestamp
+from deskmetrics.functions.durations import hms_to_hours_stripped
 
 CRITERIA = ("resolution", "category", "either")
 
@@ -105,10 +108,39 @@ def with_flags(df: DataFrame, criterion: str = "either") -> DataFrame:
 
 def derive_tickets(df: DataFrame, company_marker: str = DEFAULT_COMPANY_MARKER,
                    duration_mode: str = "hms", criterion: str = "either") -> DataFrame:
-    """Contact parts, close hours and flags: what every ticket report reads."""
-    df = with_contact_parts(df, company_marker=company_marker)
-    df = with_close_hours(df, duration_mode)
-    return with_flags(df, criterion)
+    """Contact parts, close hours and flags: what every ticket report reads.
+
+    Built as two flat projections: the first strips each text once, the
+    second derives everything from the stripped values, which keeps the
+    expression trees (and the generated code) small.
+    """
+    if duration_mode != "hms":
+        df = with_contact_parts(df, company_marker=company_marker)
+        df = with_close_hours(df, duration_mode)
+        return with_flags(df, criterion)
+    stripped = df.select("*", strip("contact").alias("_contact_s"), strip("close_hms").alias("_hms_s"),
+                         strip("closed_at").alias("_closed_s"), lower_strip("resolution").alias("_res_s"))
+    email = extract_email("contact")
+    low_status = F.lower(F.col("status"))
+    escalated = _flag(low_status.contains(ESCALATED_PHRASE))
+    by_resolution = _flag(F.col("_res_s") == UNANSWERED_PHRASE)
+    by_category = unanswered_category()
+    unanswered = {"resolution": by_resolution, "category": by_category,
+                  "either": by_resolution | by_category}
+    if criterion not in unanswered:
+        raise ValueError(f"criterion must be one of {CRITERIA}, not {criterion!r}")
+    derived = stripped.select(
+        *df.columns,
+        clean_name("contact").alias("contact_name"), email.alias("email"),
+        contact_segment_stripped(F.col("_contact_s"), email, company_marker).alias("segment"),
+        hms_to_hours_stripped("_hms_s").alias("close_hours"),
+        (ms_to_hours("first_response_ms") if "first_response_ms" in df.columns
+         else F.lit(None).cast("double")).alias("first_response_hours"),
+        by_resolution.alias("unanswered_resolution"), by_category.alias("unanswered_category"),
+        unanswered[criterion].alias("unanswered"), escalated.alias("escalated_it"),
+        (escalated | _flag(low_status.contains(CLOSED_BY_IT_PHRASE))).alias("it_involved"),
+        parse_stripped_timestamp("_closed_s").isNotNull().alias("is_closed"))
+    return derived
 
 
 def enrich_tickets(df: DataFrame, company_marker: str = DEFAULT_COMPANY_MARKER,
