@@ -8,18 +8,29 @@ node, so builders called with plain names are memoised per SparkContext.
 
 from __future__ import annotations
 
+import dataclasses
 import functools
 
 from pyspark import SparkContext
 
 
+def _plain(value) -> bool:
+    """Names, numbers, tuples of them and frozen settings objects."""
+    if isinstance(value, (str, int, float, bool)):
+        return True
+    if isinstance(value, tuple):
+        return all(_plain(v) for v in value)
+    return dataclasses.is_dataclass(value) and value.__dataclass_params__.frozen
+
+
 def reusable(fn):
-    """Memoise ``fn`` when every argument is a plain value (names, numbers)."""
+    """Memoise ``fn`` when every argument is a plain value (names, numbers,
+    frozen settings)."""
     cache: dict = {}
 
     @functools.wraps(fn)
     def wrapper(*args):
-        if all(isinstance(a, (str, int, float, bool)) for a in args):
+        if all(_plain(a) for a in args):
             key = (id(SparkContext._active_spark_context), args)
             found = cache.get(key)
             if found is None:

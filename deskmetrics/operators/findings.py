@@ -17,6 +17,7 @@ from deskmetrics.config import (DEFAULT_PRIORITY_PHRASE, DEFAULT_THRESHOLDS, LEV
                                 LEVEL_CRITICAL, LEVEL_INFO, LEVEL_OK, LEVEL_ORDER,
                                 RESOLVED_PHRASE, SEGMENT_SPECIALIST, UNANSWERED_PHRASE, Thresholds)
 from deskmetrics.functions import pct
+from deskmetrics.functions._cache import reusable
 from deskmetrics.operators.categories import leak_counts
 from deskmetrics.operators.kpis import contact_counts, positive_close
 from deskmetrics.operators.recurrence import contact_groups, top_group
@@ -93,7 +94,8 @@ def _finding(rule_id: int, level: Column, value: Column, numerator: Column, deno
         title.alias("title"))
 
 
-def _rules(t: Thresholds) -> list[Column]:
+@reusable
+def _rules(t: Thresholds) -> tuple[Column, ...]:
     c = F.col
     has_rows = c("total") > 0
     unanswered_pct = pct("unanswered", "total")
@@ -102,7 +104,7 @@ def _rules(t: Thresholds) -> list[Column]:
     resolved_pct = pct("resolved", "total")
     p90_days = c("p90_hours") / 24.0
     top10_pct = pct("top10_tickets", "total")
-    return [
+    return (
         F.when(has_rows, _finding(
             1, F.when(unanswered_pct > t.unanswered_critical, F.lit(LEVEL_CRITICAL))
                .when(unanswered_pct > t.unanswered_alert, F.lit(LEVEL_ALERT)).otherwise(F.lit(LEVEL_OK)),
@@ -143,7 +145,7 @@ def _rules(t: Thresholds) -> list[Column]:
         F.when(has_rows, _finding(
             9, F.lit(LEVEL_INFO), top10_pct, c("top10_tickets"), c("total"),
             F.lit(TITLES[9]))),
-    ]
+    )
 
 
 def _level_rank(level: Column) -> Column:

@@ -69,6 +69,13 @@ def _largest_group(df: DataFrame, keys: Sequence[str]) -> int:
     return largest or 0
 
 
+def _few_distinct(values: DataFrame, distinct: DataFrame, keys: Sequence[str], limit: int) -> bool:
+    """Whether every group provably holds at most ``limit`` distinct values:
+    first by its row count (one cheap pass), and only when that exceeds the
+    limit by counting the distinct values themselves."""
+    return _largest_group(values, keys) <= limit or _largest_group(distinct, keys) <= limit
+
+
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
                     names: Sequence[str], by: Sequence[str] = (),
                     where: Column | None = None,
@@ -88,7 +95,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     src = src.select(*keys, v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
     distinct = src.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_w"))
 
-    if _largest_group(distinct, keys) <= single_task_limit:
+    if _few_distinct(src, distinct, keys, single_task_limit):
         # Few distinct values: the built-in weighted percentile merges at most
         # single_task_limit (value, count) pairs per group.
         found = distinct.groupBy(*keys).agg(
