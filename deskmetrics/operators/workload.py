@@ -42,8 +42,8 @@ def open_backlog_age(df: DataFrame) -> DataFrame:
     creation): buckets 0-1, 1-3, 3-7, 7-14, 14-30 and 30+ days; tickets
     without a readable creation date are counted under 'Sin dato'."""
     created = parse_timestamp("created_at")
-    age = (F.unix_micros(F.col("exported_at").cast("timestamp")) -
-           F.unix_micros(created.cast("timestamp"))) / 86_400_000_000.0
+    # differences of zone-less timestamps, so the session time zone plays no part
+    age = F.timestamp_diff("MICROSECOND", created, F.col("exported_at").cast("timestamp_ntz")) / 86_400_000_000.0
     bucket = F.when(created.isNull(), F.lit(NO_DATA))
     for upper, label in AGE_BUCKETS:
         bucket = bucket.when(age < upper, F.lit(label))
