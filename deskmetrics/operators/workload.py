@@ -52,3 +52,21 @@ def open_backlog_age(df: DataFrame) -> DataFrame:
     return (open_rows.groupBy("export_file", bucket.alias("age_bucket"))
             .agg(F.count(F.lit(1)).alias("open_tickets"), F.max("exported_at").alias("exported_at"))
             .select("export_file", "exported_at", "age_bucket", "open_tickets"))
+
+
+def first_response_stats(df: DataFrame) -> DataFrame:
+    """Per creation month (``YYYY-MM`` of the parsed creation date, 'Sin
+    dato' when unreadable): tickets, tickets with a first-response time, and
+    the mean and exact median / P90 of first-response hours (zeros kept)."""
+    months = df.withColumn("created_month", F.coalesce(
+        F.date_format(parse_timestamp("created_at"), "yyyy-MM"), F.lit(NO_DATA)))
+    base = months.groupBy("created_month").agg(
+        F.count(F.lit(1)).alias("tickets"),
+        F.count("first_response_hours").alias("with_first_response"),
+        F.avg("first_response_hours").alias("mean_first_response_hours"))
+    quant = exact_quantiles(months, "first_response_hours", [0.5, 0.9],
+                            ["median_first_response_hours", "p90_first_response_hours"],
+                            by=["created_month"]).drop("n")
+    merged = merge_rows([base, quant], ["created_month"])
+    return merged.select("created_month", "tickets", "with_first_response", "mean_first_response_hours",
+                         "median_first_response_hours", "p90_first_response_hours")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from deskmetrics.config import DEFAULT_PIPELINE
-from deskmetrics.operators import kpis
+from deskmetrics.operators import kpis, workload
 from deskmetrics.operators.enrich import derive_tickets
 from deskmetrics.sources import crm
 from deskmetrics.sources.tables import read_table
@@ -42,3 +42,9 @@ def crm_headline_kpis(spark, data_dir, pipeline: str = DEFAULT_PIPELINE):
     """Headline figures computed from the CRM ticket table (close times from milliseconds)."""
     tickets = derive_tickets(crm_ticket_sync(spark, data_dir, pipeline), duration_mode="ms")
     return kpis.headline_kpis(tickets)
+
+
+def first_response_stats(spark, data_dir, pipeline: str = DEFAULT_PIPELINE):
+    """First-response time statistics per creation month of the CRM board's tickets."""
+    tickets = derive_tickets(crm_ticket_sync(spark, data_dir, pipeline), duration_mode="ms")
+    return workload.first_response_stats(tickets)

@@ -428,6 +428,13 @@ b AS (SELECT export_file, exported_at, CASE WHEN created_ts IS NULL THEN 'Sin da
 SELECT export_file, max(exported_at) AS exported_at, age_bucket, CAST(count(*) AS BIGINT) AS open_tickets
 FROM b GROUP BY export_file, age_bucket"""
 
+FIRST_RESPONSE_STATS = "WITH " + _CRM_SYNC_BODY + f""",
+fr AS (SELECT coalesce(strftime({_parse_ts(_strip('created_at'))}, '%Y-%m'), 'Sin dato') AS created_month,
+  first_response_ms / 3600000.0 AS h FROM sync)
+SELECT created_month, CAST(count(*) AS BIGINT) AS tickets, CAST(count(h) AS BIGINT) AS with_first_response,
+  avg(h) AS mean_first_response_hours, quantile_cont(h, 0.5) AS median_first_response_hours,
+  quantile_cont(h, 0.9) AS p90_first_response_hours FROM fr GROUP BY created_month"""
+
 
 def reference_queries() -> dict[str, str]:
     """Query name → reference SQL."""
@@ -462,6 +469,7 @@ def reference_queries() -> dict[str, str]:
         "export_sanitize": EXPORT_SANITIZE, "csv_export": CSV_EXPORT,
         "upsert_ticket_snapshots": UPSERT_TICKET_SNAPSHOTS,
         "owner_workload": OWNER_WORKLOAD, "open_backlog_age": OPEN_BACKLOG_AGE,
+        "first_response_stats": FIRST_RESPONSE_STATS,
     }
     names = ("finding_unanswered", "finding_worst_category", "finding_top_repeater", "finding_specialist_share",
              "finding_priority_unused", "finding_resolution_rate", "finding_p90_close", "finding_backlog",
