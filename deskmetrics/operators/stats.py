@@ -193,3 +193,13 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
     ranked = sliced.join(F.broadcast(sizes.drop("_c")), "_pid")
     ranked = ranked.withColumn(rank_col, F.col("_off") + F.col("_mid") - F.col("_m0") + 1)
     return ranked.drop("_pid", "_mid", "_m0", "_off")
+
+
+# Largest catalogue broadcast to every task; bigger ones are joined by key.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast when a count proves it has at most
+    ``limit`` rows; otherwise unchanged, so the planner picks a shuffle join."""
+    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df

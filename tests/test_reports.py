@@ -199,3 +199,11 @@ def test_segment_counts_sum_to_unanswered(spark):
     r = kpis.unanswered_by_segment(derive_tickets(tickets(spark, rows))).first()
     assert r.specialist + r.staff + r.external == r.unanswered == 5
     assert (r.specialist, r.staff, r.external) == (2, 1, 2)
+
+
+def test_broadcast_only_when_small(spark):
+    from deskmetrics.operators.stats import broadcast_if_small
+    small = spark.range(5)
+    plan = lambda d: spark.range(100).join(d, "id")._jdf.queryExecution().optimizedPlan().toString()
+    assert "broadcast" in plan(broadcast_if_small(small, limit=10)).lower()
+    assert "broadcast" not in plan(broadcast_if_small(small, limit=3)).lower()
