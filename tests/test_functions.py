@@ -1,4 +1,7 @@
-"""Per-row rules on edge rows."""
+"""Per-row rules on edge rows.
+
+Contacts, names and e-mail addresses here are made up for the tests.
+"""
 
 import datetime as dt
 

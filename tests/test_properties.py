@@ -1,5 +1,8 @@
 """Property tests: per-row rules against plain-Python versions of the same
-definitions, on random strings; and invariants of the ticket figures."""
+definitions, on random strings; and invariants of the ticket figures.
+
+Contacts and e-mail addresses here are made up for the tests.
+"""
 
 import re
 

@@ -1,5 +1,8 @@
 """Report operators on small tables built here, including empty input and
-both sides of every finding threshold."""
+both sides of every finding threshold.
+
+Contacts, names and e-mail addresses here are made up for the tests.
+"""
 
 import random
 

@@ -1,4 +1,7 @@
-"""Telemetry and check-log operators on tables built here."""
+"""Telemetry and check-log operators on tables built here.
+
+Names and figures here are made up for the tests.
+"""
 
 import pytest
 
