@@ -127,3 +127,46 @@ def ticket_sync(pages: DataFrame, stages: DataFrame, owners: DataFrame, batches:
         to_number("hs_time_to_close").alias("close_ms"),
         to_number("hs_time_to_first_response").alias("first_response_ms"))
     return out.select(*EXPORT_COLUMNS)
+
+
+# Schemas of fetched response pages; every leaf is read as text so numeric
+# ids and string ids compare alike.
+_TICKET_PROPS = ", ".join(f"{p}: string" for p in (
+    "subject", "content", "hs_pipeline", "hs_pipeline_stage", "hs_ticket_priority",
+    "hs_ticket_category", "hs_resolution", "createdate", "closed_date", "hs_lastmodifieddate",
+    "hs_time_to_first_response", "hs_time_to_close", "source_type", "hubspot_owner_id"))
+PAGE_SCHEMAS = {
+    "tickets": f"results array<struct<id: string, properties: struct<{_TICKET_PROPS}>, "
+               "createdAt: string, updatedAt: string, archived: boolean>>, "
+               "paging struct<next: struct<after: string>>",
+    "associations": "results array<struct<from: struct<id: string>, "
+                    "to: array<struct<toObjectId: bigint, label: string>>>>",
+    "contacts": "results array<struct<id: string, properties: struct<firstname: string, "
+                "lastname: string, email: string>, updatedAt: string>>",
+    "owners": "results array<struct<id: string, firstName: string, lastName: string, email: string>>",
+    "stages": "id string, label string, stages array<struct<id: string, label: string, "
+              "displayOrder: bigint>>",
+}
+
+
+def read_json_pages(spark, path: str, kind: str) -> DataFrame:
+    """Fetched response pages stored as JSON files (one page per file, pretty
+    printed or not) under ``path``, with the page's file as ``page_file``.
+
+    Reading with an explicit schema and ``multiLine`` keeps pretty-printed
+    pages whole; each file is one task, so many pages read in parallel.
+    """
+    if kind not in PAGE_SCHEMAS:
+        raise ValueError(f"kind must be one of {sorted(PAGE_SCHEMAS)}")
+    pages = spark.read.schema(PAGE_SCHEMAS[kind]).option("multiLine", "true").json(path)
+    return pages.select("*", F.col("_metadata.file_path").alias("page_file"),
+                        F.col("_metadata.file_modification_time").alias("page_time"))
+
+
+def ticket_pages_from_json(pages: DataFrame) -> DataFrame:
+    """JSON ticket pages in the landed page-table shape: ``page_no`` is a hash
+    of the page's file (an id, not an order), ``fetched_at`` the file's time
+    and ``next_after`` the paging cursor."""
+    return pages.select(F.xxhash64("page_file").alias("page_no"),
+                        F.col("page_time").cast("timestamp_ntz").alias("fetched_at"),
+                        F.col("paging.next.after").alias("next_after"), "results")
