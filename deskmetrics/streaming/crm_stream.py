@@ -79,16 +79,28 @@ def _upsert(state_dir: str):
 
 def run_ticket_state(spark: SparkSession, folder: str, state_dir: str, checkpoint: str,
                      file_glob: str | None = None, available_now: bool = True,
-                     interval: str = "15 minutes") -> None:
+                     interval: str = "15 minutes", state_partitions: int | None = None) -> None:
     """Run the stream until all landed pages are applied (or keep running on
-    ``interval`` when ``available_now`` is false)."""
+    ``interval`` when ``available_now`` is false).
+
+    ``state_partitions`` sets how many state-store partitions a new
+    checkpoint gets (a restarted query keeps the number it started with);
+    by default the cluster's parallelism.  The setting applies to this
+    query only: a streaming query copies the session settings when it starts.
+    """
     sample = spark.read.option("pathGlobFilter", file_glob).parquet(folder) if file_glob \
         else spark.read.parquet(folder)
     pages = page_stream(spark, folder, sample.schema, file_glob)
     writer = (latest_ticket_versions(pages).writeStream.outputMode("update")
               .foreachBatch(_upsert(state_dir)).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    query = writer.start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions or spark.sparkContext.defaultParallelism))
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set(key, before)
     if available_now:
         query.awaitTermination()
 
