@@ -8,7 +8,7 @@ landing work is done once however many reports follow.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
@@ -38,44 +38,46 @@ def landed_tickets(raw: DataFrame, export_files: DataFrame) -> DataFrame:
     return shaped.select(*TICKET_EXPORT_COLUMNS)
 
 
-def ticket_reports(enriched: DataFrame, view: DataFrame) -> dict[str, DataFrame]:
-    """Every ticket report: view-filtered ones over ``view``, specialist and
-    segment comparisons over the whole table."""
+def ticket_reports(enriched: DataFrame, view: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    """Builders of every ticket report: view-filtered ones over ``view``,
+    specialist and segment comparisons over the whole table.  Builders, not
+    DataFrames, because building a report may itself run a small job (a
+    size check); the writer runs builders side by side."""
     reports = {
-        "headline_kpis": kpis.headline_kpis(view),
-        "it_handoff": kpis.it_handoff(view),
-        "sla_close_strict": kpis.sla_close_strict(view),
-        "effective_resolution": kpis.effective_resolution(view),
-        "priority_quality": kpis.priority_quality(view),
-        "repeat_ticket_share": kpis.repeat_ticket_share(view),
-        "unanswered_by_segment": kpis.unanswered_by_segment(view),
-        "category_distribution": categories.category_distribution(view),
-        "category_leak_rate": categories.category_leak_rate(view),
-        "top_leak_categories": categories.top_leak_categories(view),
-        "recurrence_ranking": recurrence.recurrence_ranking(view),
-        "repeat_contacts": recurrence.repeat_contacts(view),
-        "recurrence_summary": recurrence.recurrence_summary(view),
-        "pareto_top_contacts": recurrence.pareto_top_contacts(view),
-        "sla_compliance": sla.sla_compliance(view),
-        "close_days_histogram": sla.close_days_histogram(view),
-        "specialist_kpis": sla.specialist_kpis(enriched),
-        "segment_close_times": sla.segment_close_times(enriched),
-        "segment_sla_crosstab": sla.segment_sla_crosstab(enriched),
-        "findings": findings.findings(view),
+        "headline_kpis": lambda: kpis.headline_kpis(view),
+        "it_handoff": lambda: kpis.it_handoff(view),
+        "sla_close_strict": lambda: kpis.sla_close_strict(view),
+        "effective_resolution": lambda: kpis.effective_resolution(view),
+        "priority_quality": lambda: kpis.priority_quality(view),
+        "repeat_ticket_share": lambda: kpis.repeat_ticket_share(view),
+        "unanswered_by_segment": lambda: kpis.unanswered_by_segment(view),
+        "category_distribution": lambda: categories.category_distribution(view),
+        "category_leak_rate": lambda: categories.category_leak_rate(view),
+        "top_leak_categories": lambda: categories.top_leak_categories(view),
+        "recurrence_ranking": lambda: recurrence.recurrence_ranking(view),
+        "repeat_contacts": lambda: recurrence.repeat_contacts(view),
+        "recurrence_summary": lambda: recurrence.recurrence_summary(view),
+        "pareto_top_contacts": lambda: recurrence.pareto_top_contacts(view),
+        "sla_compliance": lambda: sla.sla_compliance(view),
+        "close_days_histogram": lambda: sla.close_days_histogram(view),
+        "specialist_kpis": lambda: sla.specialist_kpis(enriched),
+        "segment_close_times": lambda: sla.segment_close_times(enriched),
+        "segment_sla_crosstab": lambda: sla.segment_sla_crosstab(enriched),
+        "findings": lambda: findings.findings(view),
     }
     if "export_file" in view.columns:
-        reports["kpis_by_export_month"] = kpis.kpis_by_export_month(view)
+        reports["kpis_by_export_month"] = lambda: kpis.kpis_by_export_month(view)
     for column in categories.DISTRIBUTION_COLUMNS:
-        reports[f"distribution_{column}"] = categories.distribution(view, column)
+        reports[f"distribution_{column}"] = lambda c=column: categories.distribution(view, c)
     return reports
 
 
-def _write_all(reports: dict[str, DataFrame], out: str, threads: int = 8) -> None:
-    """Write every report; the small report jobs are submitted from several
-    threads so the scheduler runs them side by side."""
+def _write_all(reports: dict[str, Callable[[], DataFrame]], out: str, threads: int = 8) -> None:
+    """Build and write every report; the small report jobs are submitted from
+    several threads so the scheduler runs them side by side."""
     def write(item):
-        name, df = item
-        df.write.parquet(f"{out}/reports/{name}")
+        name, build = item
+        build().write.parquet(f"{out}/reports/{name}")
     with ThreadPoolExecutor(max_workers=threads) as pool:
         list(pool.map(write, reports.items()))
 
@@ -118,13 +120,13 @@ def platform_health_report(spark: SparkSession, data_dir: str, out_dir: str | No
     tel = spark.read.parquet(f"{out}/telemetry")
     chk = spark.read.parquet(f"{out}/checks")
     reports = {
-        "telemetry_kpis": telemetry.telemetry_kpis(tel),
-        "telemetry_monthly_kpis": telemetry.telemetry_monthly_kpis(tel),
-        "incidents_by_type": telemetry.incidents_by_type(tel),
-        "top_incidence_specialists": telemetry.top_incidence_specialists(tel, min_sessions, manager),
-        "top_metric_specialists": telemetry.top_metric_specialists(tel, metric, min_sessions, manager),
-        "check_effectiveness": checks.check_effectiveness(chk),
-        "check_effectiveness_by_month": checks.check_effectiveness_by_month(chk),
+        "telemetry_kpis": lambda: telemetry.telemetry_kpis(tel),
+        "telemetry_monthly_kpis": lambda: telemetry.telemetry_monthly_kpis(tel),
+        "incidents_by_type": lambda: telemetry.incidents_by_type(tel),
+        "top_incidence_specialists": lambda: telemetry.top_incidence_specialists(tel, min_sessions, manager),
+        "top_metric_specialists": lambda: telemetry.top_metric_specialists(tel, metric, min_sessions, manager),
+        "check_effectiveness": lambda: checks.check_effectiveness(chk),
+        "check_effectiveness_by_month": lambda: checks.check_effectiveness_by_month(chk),
     }
     _write_all(reports, out)
     head = spark.read.parquet(f"{out}/reports/telemetry_kpis")
