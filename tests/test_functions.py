@@ -84,3 +84,25 @@ def test_flags(spark):
 def test_derivations_keep_row_count(spark):
     df = tickets(spark, [{"contact": "A (a@b.c)"}] * 3 + [{}])
     assert derive_tickets(df).count() == 4
+
+
+def test_duration_source_is_chosen_for_the_whole_table(spark):
+    from deskmetrics.operators.enrich import with_close_hours
+    df = spark.createDataFrame([("02:00:00", "3600000"), ("02:00:00", None)], "close_hms string, close_ms string")
+    assert [r.close_hours for r in with_close_hours(df, "auto").collect()] == [1.0, None]
+    assert [r.close_hours for r in with_close_hours(df, "hms").collect()] == [2.0, 2.0]
+    no_ms = spark.createDataFrame([("02:00:00", None)], "close_hms string, close_ms string")
+    assert [r.close_hours for r in with_close_hours(no_ms, "auto").collect()] == [2.0]
+
+
+def test_enriched_table_columns(spark):
+    from deskmetrics.operators.enrich import enrich_tickets
+    df = tickets(spark, [{"contact": "(E) Ana (ana@staff.example)", "closed_at": "2026-01-01",
+                          "close_hms": "1:00:00", "status": "Cerrado por IT"}])
+    out = enrich_tickets(df)
+    added = [c for c in out.columns if c not in df.columns]
+    assert added == ["contact_name", "email", "segment", "close_hours", "first_response_hours",
+                     "unanswered_resolution", "unanswered_category", "unanswered", "escalated_it",
+                     "it_involved", "is_closed", "is_internal", "is_specialist", "created_ts", "closed_ts"]
+    r = out.first()
+    assert (r.is_specialist, r.is_internal, r.it_involved, r.is_closed, r.close_hours) == (True, False, True, True, 1.0)
