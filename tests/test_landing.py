@@ -153,3 +153,21 @@ def test_explorer_modes(spark):
     assert views.explorer_search(df, " A.B ", literal=True).count() == 1
     assert views.explorer_search(df, "   ").count() == 3
     assert views.explorer_columns(df, ["segment", "ticket_id"]).columns == ["segment", "ticket_id"]
+
+
+def test_snapshots_rewrite_only_touched_blocks(spark, scratch):
+    from deskmetrics.operators.commit_log import read_log
+    specs = [(1, "e1", 1, "a"), (2, "e1", 1, "a"), (5, "e1", 1, "a"),
+             (5, "e2", 2, "b"), (6, "e2", 2, "b"),
+             (1, "e3", 3, "c")]
+    exports = export_rows(spark, specs)
+    state = os.path.join(scratch, "blocks")
+    for name in ("e1", "e2", "e3"):
+        out = snapshots.upsert_exports(spark, exports, state, only=[name], block_size=2)
+    assert sorted((r.ticket_id, r.export_file, r.status) for r in out.collect()) == \
+        [(1, "e3", "c"), (2, "e1", "a"), (5, "e2", "b"), (6, "e2", "b")]
+    log = read_log(spark, state)
+    first, last = log[0]["blocks"], log[-1]["blocks"]
+    assert sorted(first) == ["0", "1", "2"] and sorted(last) == ["0", "1", "2", "3"]
+    assert last["1"] == first["1"]                 # block of ticket 2 never rewritten
+    assert last["0"] != first["0"] and last["2"] != first["2"]
