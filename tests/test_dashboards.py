@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from compare import differences
 from conftest import data_dir
-from deskmetrics.operators import findings, kpis, telemetry
+from deskmetrics.operators import findings, telemetry
 from deskmetrics.plans import crm_reports, dashboards
 
 
