@@ -1,20 +1,29 @@
-"""Order statistics and result assembly that stay distributed at any size.
+"""Order statistics, ranks and result assembly that stay distributed at any size.
 
 Exact quantiles
-    Spark's built-in ``percentile`` keeps every distinct value of a group in
-    one aggregation buffer that is merged in a single task.  Here the values
-    are first reduced to distinct (value, multiplicity) pairs with a partial
-    aggregate, then range-partitioned so every task holds a contiguous, equally
-    sized slice of the sorted values.  Slice totals give each slice its
-    starting position, so each task finds the values at the wanted positions
-    on its own.  A hot value is a single weighted row, so skew cannot pile up
-    in one task.  Result: linear interpolation at 0-based position (n-1)·q,
-    the definition used by ``percentile``.
+    Values are first reduced to distinct (value, multiplicity) pairs with a
+    partial aggregate, so a hot value is a single weighted row.  When a count
+    shows no group holds more than ``SINGLE_TASK_LIMIT`` distinct values,
+    Spark's weighted ``percentile`` merges the pairs in one task per group (a
+    bound that holds whatever the number of rows).  Otherwise the pairs are
+    range-partitioned so every task holds a contiguous, equally sized slice
+    of the sorted values; slice totals give each slice its starting position
+    and each task finds the values at the wanted positions on its own.  Both
+    paths interpolate linearly at 0-based position (n-1)·q.
+
+Global ranks
+    Up to ``SINGLE_TASK_LIMIT`` rows (counted first) one task numbers them;
+    beyond that, range partitioning plus per-slice offsets, where only the
+    slice table (one row per partition) is broadcast.
 
 Merging one-row partials
     Reports combine figures that come from different aggregation levels
     (row counts, per-contact counts, quantiles).  ``merge_rows`` unions the
     partial results and folds them with ``max`` per key, so no join is needed.
+
+Broadcasts
+    ``broadcast_if_small`` marks a side for broadcast only after a count
+    proves it small; larger sides are left to a shuffle join.
 """
 
 from __future__ import annotations
