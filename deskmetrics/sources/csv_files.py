@@ -175,6 +175,8 @@ def canonical_rows(file_name: str, header: list[str] | None, records, kind: File
 
 def parse_file(file_name: str, content: bytes, kind: FileKind) -> Iterator[dict]:
     """Rows of one CSV file as canonical dicts, or one rejection record."""
+    # a cell may be as long as the file itself (the module's default cap is 128 KiB)
+    csv.field_size_limit(max(csv.field_size_limit(), len(content) + 1))
     reader = csv.reader(io.StringIO(decode_bytes(content), newline=""))
     header = next(reader, None)
     yield from canonical_rows(file_name, header, reader, kind)

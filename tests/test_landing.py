@@ -171,3 +171,11 @@ def test_snapshots_rewrite_only_touched_blocks(spark, scratch):
     assert sorted(first) == ["0", "1", "2"] and sorted(last) == ["0", "1", "2", "3"]
     assert last["1"] == first["1"]                 # block of ticket 2 never rewritten
     assert last["0"] != first["0"] and last["2"] != first["2"]
+
+
+def test_very_long_cells(spark, scratch):
+    long_text = "x" * 300_000
+    content = f'Ticket ID,Resolución,Descripción del ticket\n1,Duplicado,"{long_text}"\n'.encode("utf-8")
+    rows, _ = csv_files.ingest(files_table(spark, [("t/long.csv", "tickets", content)]), "tickets",
+                               os.path.join(scratch, "out"))
+    assert [len(r.description) for r in rows.collect()] == [300_000]
