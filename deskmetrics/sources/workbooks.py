@@ -81,10 +81,14 @@ def sheet_rows(book: zipfile.ZipFile, path: str, strings: list[str]) -> list[lis
     """Cell values of one sheet, row by row (row 1 first; gaps are None)."""
     root = ElementTree.fromstring(book.read(path))
     rows: dict[int, dict[int, str]] = {}
+    r = 0
     for row in root.iter(f"{{{_NS['m']}}}row"):
-        r = int(row.get("r"))
+        # row and cell references are optional; without them, position counts
+        r = int(row.get("r")) if row.get("r") else r + 1
         cells = rows.setdefault(r, {})
+        col = -1
         for c in row.findall("m:c", _NS):
+            col = _column_index(c.get("r")) if c.get("r") else col + 1
             t, v = c.get("t"), c.find("m:v", _NS)
             if t == "s" and v is not None:
                 value: str | None = strings[int(v.text)]
@@ -96,7 +100,7 @@ def sheet_rows(book: zipfile.ZipFile, path: str, strings: list[str]) -> list[lis
                 value = v.text if t in ("str", "e") else NumberCell(_number_text(v.text))
             else:
                 value = None
-            cells[_column_index(c.get("r"))] = value
+            cells[col] = value
     if not rows:
         return []
     out = []

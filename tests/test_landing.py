@@ -179,3 +179,29 @@ def test_very_long_cells(spark, scratch):
     rows, _ = csv_files.ingest(files_table(spark, [("t/long.csv", "tickets", content)]), "tickets",
                                os.path.join(scratch, "out"))
     assert [len(r.description) for r in rows.collect()] == [300_000]
+
+
+def test_workbook_without_cell_references(spark, scratch):
+    import io
+    import zipfile
+    from deskmetrics.sources import workbooks
+    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    sheet = (f'<worksheet xmlns="{main}"><sheetData>'
+             '<row><c t="inlineStr"><is><t>Ticket ID</t></is></c><c t="inlineStr"><is><t>Resolución</t></is></c>'
+             '<c t="inlineStr"><is><t>Fecha de cierre</t></is></c></row>'
+             '<row><c><v>7</v></c><c t="inlineStr"><is><t> Duplicado </t></is></c><c><v>46023.5</v></c></row>'
+             '</sheetData></worksheet>')
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        z.writestr("xl/workbook.xml", f'<workbook xmlns="{main}" xmlns:r="{rel}"><sheets>'
+                                      '<sheet name="Hoja1" sheetId="1" r:id="rId1"/></sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels",
+                   '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+                   f'<Relationship Id="rId1" Type="{rel}/worksheet" Target="worksheets/sheet1.xml"/></Relationships>')
+        z.writestr("xl/worksheets/sheet1.xml", sheet)
+    files = files_table(spark, [("t/book.xlsx", "tickets", buf.getvalue())])
+    rows, rejected = workbooks.land_workbooks(files, "tickets", os.path.join(scratch, "wb"))
+    assert [(r.ticket_id, r.resolution, r.closed_at) for r in rows.collect()] == \
+        [("7", " Duplicado ", "2026-01-01 12:00:00")]
+    assert rejected.count() == 0
