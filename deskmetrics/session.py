@@ -45,13 +45,22 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def require_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the checkpoint folder or fail with a clear message."""
+    """Return the checkpoint folder.
+
+    On a cluster the folder must be named (``spark.checkpoint.dir`` or
+    ``sparkContext.setCheckpointDir``), since it has to be shared by all
+    executors; a local-mode session without one gets a fresh temporary folder.
+    """
     found = checkpoint_dir(spark)
-    if not found:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir to a shared folder "
-            "(or call sparkContext.setCheckpointDir) before running this job")
-    return found
+    if found:
+        return found
+    if spark.sparkContext.master.startswith("local"):
+        import tempfile
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="deskmetrics-ck-"))
+        return spark.sparkContext.getCheckpointDir()
+    raise RuntimeError(
+        "no checkpoint folder: set spark.checkpoint.dir to a shared folder "
+        "(or call sparkContext.setCheckpointDir) before running this job")
 
 
 def job_dir(spark: SparkSession, job: str) -> str:

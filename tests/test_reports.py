@@ -210,3 +210,8 @@ def test_broadcast_only_when_small(spark):
     plan = lambda d: spark.range(100).join(d, "id")._jdf.queryExecution().optimizedPlan().toString()
     assert "broadcast" in plan(broadcast_if_small(small, limit=10)).lower()
     assert "broadcast" not in plan(broadcast_if_small(small, limit=3)).lower()
+
+
+def test_checkpoint_folder_is_read_from_the_session(spark):
+    from deskmetrics.session import require_checkpoint_dir
+    assert require_checkpoint_dir(spark) == spark.sparkContext.getCheckpointDir()
