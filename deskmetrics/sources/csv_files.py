@@ -204,8 +204,10 @@ def parse_files(files: DataFrame, kind: FileKind, partitions: int | None = None,
             frame = pd.DataFrame(out, columns=names, dtype=object)
             yield frame.astype({"line_no": "Int64"})
 
-    n = partitions or int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = files.select("file_name", "content").repartition(n, "file_name")
+    # Spread files over tasks by name; without an explicit count adaptive
+    # execution sizes the partitions by the files' bytes.
+    chosen = files.select("file_name", "content")
+    spread = chosen.repartition(partitions, "file_name") if partitions else chosen.repartition("file_name")
     return spread.mapInPandas(parse_batches, schema)
 
 
