@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from deskmetrics.config import DEFAULT_PIPELINE, SEGMENTS
 from deskmetrics.operators import (categories, checks, findings, kpis, recurrence, sla, telemetry,
-                                   views)
+                                   views, workload)
 from deskmetrics.operators.commit_log import glob_paths
 from deskmetrics.operators.enrich import backfill_ticket_columns, enrich_tickets
 from deskmetrics.operators.stats import merge_rows
@@ -65,8 +65,12 @@ def ticket_reports(enriched: DataFrame, view: DataFrame) -> dict[str, Callable[[
         "segment_sla_crosstab": lambda: sla.segment_sla_crosstab(enriched),
         "findings": lambda: findings.findings(view),
     }
+    reports["owner_workload"] = lambda: workload.owner_workload(view)
     if "export_file" in view.columns:
         reports["kpis_by_export_month"] = lambda: kpis.kpis_by_export_month(view)
+        reports["open_backlog_age"] = lambda: workload.open_backlog_age(view)
+    if "first_response_ms" in view.columns:
+        reports["first_response_stats"] = lambda: workload.first_response_stats(view)
     for column in categories.DISTRIBUTION_COLUMNS:
         reports[f"distribution_{column}"] = lambda c=column: categories.distribution(view, c)
     return reports

@@ -54,3 +54,12 @@ def test_crm_refresh_and_restart(spark, scratch):
     again = dashboards.crm_dashboard_refresh(spark, data_dir("sf0.001"), out_dir=out)
     assert same(again, got)
     assert len([d for d in os.listdir(out) if d.startswith("refresh-")]) == 1
+
+
+def test_dashboard_writes_workload_reports(spark, scratch):
+    out = os.path.join(scratch, "wl")
+    dashboards.ticket_dashboard_refresh(spark, data_dir("sf0.001"), out_dir=out, segments=["Especialista"])
+    names = set(os.listdir(f"{out}/reports"))
+    assert {"owner_workload", "open_backlog_age"} <= names
+    total = spark.read.parquet(f"{out}/reports/owner_workload").agg(F.sum("tickets")).first()[0]
+    assert total == spark.read.parquet(f"{out}/reports/headline_kpis").first().total
