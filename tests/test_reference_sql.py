@@ -29,3 +29,16 @@ def test_matches_reference(spark, folder, name):
     cur = duck(d).execute(QUERIES[name])
     want, cols = cur.fetchall(), [c[0] for c in cur.description]
     assert differences(df.columns, got, cols, want) == []
+
+
+def test_enriched_table_matches_reference_derivations(spark, scratch):
+    from deskmetrics.plans import landing
+    from deskmetrics.plans.reference_sql import TICKET_ROWS
+    d = data_dir("odd")
+    cols = ["ticket_id", "export_file", "contact_name", "email", "segment", "close_hours",
+            "unanswered_resolution", "unanswered_category", "unanswered", "escalated_it", "it_involved",
+            "is_closed", "created_ts", "closed_ts"]
+    got = landing.enrich_tickets(spark, d, out_dir=scratch + "/enriched").select(*cols)
+    cur = duck(d).execute(TICKET_ROWS + "SELECT " + ", ".join(cols) + " FROM tk")
+    assert differences(got.columns, [tuple(r) for r in got.collect()],
+                       [c[0] for c in cur.description], cur.fetchall()) == []
