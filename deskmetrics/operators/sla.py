@@ -18,28 +18,34 @@ def _has(c: str, phrase: str):
     return F.coalesce(F.lower(F.col(c)).contains(phrase), F.lit(False))
 
 
-def sla_compliance(df: DataFrame) -> DataFrame:
-    """On-time, overdue and late counts per SLA column (one pass, two rows)."""
+def sla_compliance(df: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """On-time, overdue and late counts per SLA column (one pass, two rows
+    per group of ``by``)."""
     aggs = []
     for name, c in (("first", "sla_first"), ("close", "sla_close")):
         aggs += [F.count_if(_has(c, SLA_ON_TIME_PHRASE)).alias(f"{name}_on_time"),
                  F.count_if(_has(c, SLA_OVERDUE_PHRASE)).alias(f"{name}_overdue"),
                  F.count_if(_has(c, SLA_LATE_PHRASE)).alias(f"{name}_late"),
                  F.count(c).alias(f"{name}_with_data")]
-    wide = df.agg(*aggs)
+    wide = df.groupBy(*by).agg(*aggs)
     rows = F.array(*[
         F.struct(F.lit(name).alias("sla"), F.col(f"{name}_on_time").alias("on_time"),
                  F.col(f"{name}_overdue").alias("overdue"), F.col(f"{name}_late").alias("late"),
                  F.col(f"{name}_with_data").alias("with_data"))
         for name in ("first", "close")])
-    long = wide.select(F.inline(rows))
+    long = wide.select(*by, F.inline(rows))
     return long.select(
-        "sla", "on_time", "overdue", "late", "with_data",
+        *by, "sla", "on_time", "overdue", "late", "with_data",
         pct("on_time", "with_data").alias("on_time_pct"),
         F.when(F.col("sla") == "close", F.col("overdue") + F.col("late"))
          .otherwise(F.col("overdue")).alias("breaches"))
 
 
+def sla_compliance_by_month(df: DataFrame) -> DataFrame:
+    """SLA compliance per export file, every month in one pass."""
+    return sla_compliance(df, by=("export_file",))
+
+
 def with_sla_class(df: DataFrame) -> DataFrame:
     return df.withColumn("sla_class", sla_class("sla_first"))
 

@@ -435,6 +435,14 @@ SELECT created_month, CAST(count(*) AS BIGINT) AS tickets, CAST(count(h) AS BIGI
   avg(h) AS mean_first_response_hours, quantile_cont(h, 0.5) AS median_first_response_hours,
   quantile_cont(h, 0.9) AS p90_first_response_hours FROM fr GROUP BY created_month"""
 
+_SLA_MONTH = """SELECT export_file, '{name}' AS sla, count(*) FILTER (WHERE contains(lower({c}), 'a tiempo')) AS on_time,
+  count(*) FILTER (WHERE contains(lower({c}), 'vencido')) AS overdue,
+  count(*) FILTER (WHERE contains(lower({c}), 'tarde')) AS late, count({c}) AS with_data FROM ticket_export GROUP BY export_file"""
+SLA_COMPLIANCE_BY_MONTH = f"""WITH x AS ({_SLA_MONTH.format(name='first', c='sla_first')} UNION ALL {_SLA_MONTH.format(name='close', c='sla_close')})
+SELECT export_file, sla, CAST(on_time AS BIGINT) AS on_time, CAST(overdue AS BIGINT) AS overdue, CAST(late AS BIGINT) AS late,
+  CAST(with_data AS BIGINT) AS with_data, {_pct('on_time', 'with_data')} AS on_time_pct,
+  CAST(CASE WHEN sla = 'close' THEN overdue + late ELSE overdue END AS BIGINT) AS breaches FROM x"""
+
 
 def reference_queries() -> dict[str, str]:
     """Query name → reference SQL."""
@@ -469,7 +477,7 @@ def reference_queries() -> dict[str, str]:
         "export_sanitize": EXPORT_SANITIZE, "csv_export": CSV_EXPORT,
         "upsert_ticket_snapshots": UPSERT_TICKET_SNAPSHOTS,
         "owner_workload": OWNER_WORKLOAD, "open_backlog_age": OPEN_BACKLOG_AGE,
-        "first_response_stats": FIRST_RESPONSE_STATS,
+        "first_response_stats": FIRST_RESPONSE_STATS, "sla_compliance_by_month": SLA_COMPLIANCE_BY_MONTH,
     }
     names = ("finding_unanswered", "finding_worst_category", "finding_top_repeater", "finding_specialist_share",
              "finding_priority_unused", "finding_resolution_rate", "finding_p90_close", "finding_backlog",

@@ -203,6 +203,11 @@ def sla_compliance(spark, data_dir):
     return sla.sla_compliance(derived_rows(spark, data_dir))
 
 
+def sla_compliance_by_month(spark, data_dir):
+    """SLA compliance per monthly export file."""
+    return sla.sla_compliance_by_month(derived_rows(spark, data_dir))
+
+
 def specialist_kpis(spark, data_dir):
     """Ticket figures for specialists' own tickets."""
     return sla.specialist_kpis(derived_rows(spark, data_dir))
