@@ -64,15 +64,15 @@ def top_categories(df: DataFrame, k: int = 8) -> DataFrame:
     return top.select("token", "tokens", "pct", F.col("rank").cast("int").alias("rank"))
 
 
-def leak_counts(df: DataFrame, min_tickets: int) -> DataFrame:
+def leak_counts(df: DataFrame, min_tickets: int, by: tuple[str, ...] = ()) -> DataFrame:
     """Entries and unanswered entries per category token (null category as
-    one 'Sin dato' entry), tokens with at least ``min_tickets`` entries, with
-    the rounded leak rate."""
+    one 'Sin dato' entry) and group of ``by``, tokens with at least
+    ``min_tickets`` entries, with the rounded leak rate."""
     pieces = F.split(F.col("category"), ";")
-    entries = df.select(F.explode_outer(pieces).alias("_piece"), "unanswered")
-    entries = entries.select(F.coalesce(strip("_piece"), F.lit(NO_DATA)).alias("token"), "unanswered")
-    counts = entries.groupBy("token").agg(F.count(F.lit(1)).alias("tickets"),
-                                          F.count_if("unanswered").alias("unanswered"))
+    entries = df.select(*by, F.explode_outer(pieces).alias("_piece"), "unanswered")
+    entries = entries.select(*by, F.coalesce(strip("_piece"), F.lit(NO_DATA)).alias("token"), "unanswered")
+    counts = entries.groupBy(*by, "token").agg(F.count(F.lit(1)).alias("tickets"),
+                                               F.count_if("unanswered").alias("unanswered"))
     counts = counts.where(F.col("tickets") >= min_tickets)
     return counts.withColumn("leak_pct", rnd(pct("unanswered", "tickets"), 0))
 
@@ -95,3 +95,11 @@ def top_leak_categories(df: DataFrame, k: int = 8,
     """The ``k`` tokens with the highest rounded leak rate."""
     top = _top(leak_counts(df, min_tickets), leak_order(), k)
     return top.select("token", "tickets", "unanswered", "leak_pct", F.col("rank").cast("int").alias("rank"))
+
+
+def category_leak_by_month(df: DataFrame, min_tickets: int = DEFAULT_THRESHOLDS.leak_min_tickets) -> DataFrame:
+    """Per export file and category token: entries, unanswered entries and the
+    rounded leak rate, for tokens with at least ``min_tickets`` entries in
+    that file."""
+    return leak_counts(df, min_tickets, by=("export_file",)).select(
+        "export_file", "token", "tickets", "unanswered", "leak_pct")

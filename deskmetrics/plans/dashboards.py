@@ -70,6 +70,7 @@ def ticket_reports(enriched: DataFrame, view: DataFrame) -> dict[str, Callable[[
         reports["kpis_by_export_month"] = lambda: kpis.kpis_by_export_month(view)
         reports["open_backlog_age"] = lambda: workload.open_backlog_age(view)
         reports["sla_compliance_by_month"] = lambda: sla.sla_compliance_by_month(view)
+        reports["category_leak_by_month"] = lambda: categories.category_leak_by_month(view)
     if "first_response_ms" in view.columns:
         reports["first_response_stats"] = lambda: workload.first_response_stats(view)
     for column in categories.DISTRIBUTION_COLUMNS:

@@ -443,6 +443,14 @@ SELECT export_file, sla, CAST(on_time AS BIGINT) AS on_time, CAST(overdue AS BIG
   CAST(with_data AS BIGINT) AS with_data, {_pct('on_time', 'with_data')} AS on_time_pct,
   CAST(CASE WHEN sla = 'close' THEN overdue + late ELSE overdue END AS BIGINT) AS breaches FROM x"""
 
+CATEGORY_LEAK_BY_MONTH = TICKET_ROWS + f""", p AS (SELECT export_file, CASE WHEN category IS NULL THEN ['Sin dato']
+  ELSE string_split(category, ';') END AS parts, category IS NULL AS missing, unanswered FROM tk),
+e AS (SELECT export_file, CASE WHEN missing THEN 'Sin dato' ELSE {_strip('unnest(parts)')} END AS token, unanswered FROM p),
+c AS (SELECT export_file, token, count(*) AS tickets, count(*) FILTER (WHERE unanswered) AS unanswered
+  FROM e GROUP BY export_file, token)
+SELECT export_file, token, CAST(tickets AS BIGINT) AS tickets, CAST(unanswered AS BIGINT) AS unanswered,
+  round_even(100.0 * unanswered / tickets, 0) AS leak_pct FROM c WHERE tickets >= 5"""
+
 
 def reference_queries() -> dict[str, str]:
     """Query name → reference SQL."""
@@ -478,6 +486,7 @@ def reference_queries() -> dict[str, str]:
         "upsert_ticket_snapshots": UPSERT_TICKET_SNAPSHOTS,
         "owner_workload": OWNER_WORKLOAD, "open_backlog_age": OPEN_BACKLOG_AGE,
         "first_response_stats": FIRST_RESPONSE_STATS, "sla_compliance_by_month": SLA_COMPLIANCE_BY_MONTH,
+        "category_leak_by_month": CATEGORY_LEAK_BY_MONTH,
     }
     names = ("finding_unanswered", "finding_worst_category", "finding_top_repeater", "finding_specialist_share",
              "finding_priority_unused", "finding_resolution_rate", "finding_p90_close", "finding_backlog",

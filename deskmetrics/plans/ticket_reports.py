@@ -161,6 +161,11 @@ def category_leak_rate(spark, data_dir, min_tickets: int = 5):
     return categories.category_leak_rate(derived_rows(spark, data_dir), min_tickets)
 
 
+def category_leak_by_month(spark, data_dir, min_tickets: int = 5):
+    """Leak rate per category token per monthly export file."""
+    return categories.category_leak_by_month(derived_rows(spark, data_dir), min_tickets)
+
+
 def top_categories(spark, data_dir):
     """The eight most frequent category tokens."""
     return categories.top_categories(derived_rows(spark, data_dir))
