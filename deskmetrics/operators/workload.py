@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from deskmetrics.config import NO_DATA
 from deskmetrics.functions import parse_timestamp, pct
 from deskmetrics.operators.kpis import positive_close
+from deskmetrics.operators.sla import sla_compliance
 from deskmetrics.operators.stats import exact_quantiles, merge_rows
 
 # Upper bounds (days) of the backlog age buckets; older tickets fall in the last one.
@@ -24,7 +25,7 @@ def owner_workload(df: DataFrame) -> DataFrame:
     distributed path whenever one owner has too many distinct durations.
     """
     owned = df.withColumns({
-        "owner_label": F.when(F.coalesce(F.trim("owner"), F.lit("")) == "", F.lit(NO_DATA)).otherwise(F.col("owner")),
+        "owner_label": _owner_label(),
         "close_days": F.col("close_hours") / 24.0})
     base = owned.groupBy("owner_label").agg(
         F.count(F.lit(1)).alias("tickets"), F.count_if("unanswered").alias("unanswered"),
@@ -37,6 +38,17 @@ def owner_workload(df: DataFrame) -> DataFrame:
                          "median_close_days", "p90_close_days")
 
 
+def _owner_label():
+    return F.when(F.coalesce(F.trim("owner"), F.lit("")) == "", F.lit(NO_DATA)).otherwise(F.col("owner"))
+
+
+def owner_sla(df: DataFrame) -> DataFrame:
+    """First-response and close SLA compliance per ticket owner (blank or
+    missing read as 'Sin dato'), two rows per owner."""
+    out = sla_compliance(df.withColumn("owner_label", _owner_label()), by=("owner_label",))
+    return out.withColumnRenamed("owner_label", "owner")
+
+
 def open_backlog_age(df: DataFrame) -> DataFrame:
     """Open tickets of each export file by age at export time (days since
     creation): buckets 0-1, 1-3, 3-7, 7-14, 14-30 and 30+ days; tickets

@@ -451,6 +451,15 @@ c AS (SELECT export_file, token, count(*) AS tickets, count(*) FILTER (WHERE una
 SELECT export_file, token, CAST(tickets AS BIGINT) AS tickets, CAST(unanswered AS BIGINT) AS unanswered,
   round_even(100.0 * unanswered / tickets, 0) AS leak_pct FROM c WHERE tickets >= 5"""
 
+_SLA_OWNER = """SELECT CASE WHEN coalesce(trim(owner), '') = '' THEN 'Sin dato' ELSE owner END AS owner, '{name}' AS sla,
+  count(*) FILTER (WHERE contains(lower({c}), 'a tiempo')) AS on_time,
+  count(*) FILTER (WHERE contains(lower({c}), 'vencido')) AS overdue,
+  count(*) FILTER (WHERE contains(lower({c}), 'tarde')) AS late, count({c}) AS with_data FROM ticket_export GROUP BY 1"""
+OWNER_SLA = f"""WITH x AS ({_SLA_OWNER.format(name='first', c='sla_first')} UNION ALL {_SLA_OWNER.format(name='close', c='sla_close')})
+SELECT owner, sla, CAST(on_time AS BIGINT) AS on_time, CAST(overdue AS BIGINT) AS overdue, CAST(late AS BIGINT) AS late,
+  CAST(with_data AS BIGINT) AS with_data, {_pct('on_time', 'with_data')} AS on_time_pct,
+  CAST(CASE WHEN sla = 'close' THEN overdue + late ELSE overdue END AS BIGINT) AS breaches FROM x"""
+
 
 def reference_queries() -> dict[str, str]:
     """Query name → reference SQL."""
@@ -486,7 +495,7 @@ def reference_queries() -> dict[str, str]:
         "upsert_ticket_snapshots": UPSERT_TICKET_SNAPSHOTS,
         "owner_workload": OWNER_WORKLOAD, "open_backlog_age": OPEN_BACKLOG_AGE,
         "first_response_stats": FIRST_RESPONSE_STATS, "sla_compliance_by_month": SLA_COMPLIANCE_BY_MONTH,
-        "category_leak_by_month": CATEGORY_LEAK_BY_MONTH,
+        "category_leak_by_month": CATEGORY_LEAK_BY_MONTH, "owner_sla": OWNER_SLA,
     }
     names = ("finding_unanswered", "finding_worst_category", "finding_top_repeater", "finding_specialist_share",
              "finding_priority_unused", "finding_resolution_rate", "finding_p90_close", "finding_backlog",

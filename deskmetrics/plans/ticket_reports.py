@@ -304,3 +304,8 @@ def owner_workload(spark, data_dir):
 def open_backlog_age(spark, data_dir):
     """Open tickets of each export by age at export time."""
     return workload.open_backlog_age(derived_rows(spark, data_dir))
+
+
+def owner_sla(spark, data_dir):
+    """SLA compliance per ticket owner."""
+    return workload.owner_sla(derived_rows(spark, data_dir))
