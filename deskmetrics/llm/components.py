@@ -1,0 +1,39 @@
+"""Connected components of an edge table by alternating stars."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _hang(edges: DataFrame, both_ways: bool) -> DataFrame:
+    """Hang neighbours on the smallest of each node's neighbourhood: the larger
+    ones (``both_ways``) or the smaller ones and the node itself."""
+    if both_ways:
+        edges = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    least = edges.groupBy("u").agg(F.min("v").alias("low")).withColumn("low", F.least("u", "low"))
+    joined = edges.join(least, "u")
+    if both_ways:
+        moved = joined.where("v > u").select(F.col("v").alias("u"), F.col("low").alias("v"))
+    else:
+        moved = joined.select(F.col("v").alias("u"), F.col("low").alias("v")).unionByName(
+            least.select("u", F.col("low").alias("v")))
+    return moved.where("u > v").distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``root``, the smallest node it is linked with.
+
+    ``edges`` has the nodes of each link in its first two columns; loops, nulls
+    and repeats don't matter.  Roots themselves are not listed.  Every round
+    writes its edges to the checkpoint folder; the number of rounds grows with
+    the logarithm of the longest path.  Only two sums reach the driver.
+    """
+    a, b = edges.columns[:2]
+    now = edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u > v").distinct().checkpoint()
+    total = lambda t: t.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
+    before, after = None, total(now)
+    while before != after:
+        now = _hang(_hang(now, True), False).checkpoint()
+        before, after = after, total(now)
+    return now.select(F.col("u").alias("node"), F.col("v").alias("root"))
