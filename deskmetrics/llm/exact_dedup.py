@@ -25,7 +25,7 @@ def frequent_values(df: DataFrame, column: str, items: int = HEAVY_ITEMS,
     """Up to ``items`` likely most frequent values of ``column``, one per row."""
     partial = (df.groupBy(F.pmod(F.spark_partition_id(), F.lit(SKETCH_MERGERS)).alias("merger"))
                .agg(F.expr(f"approx_top_k_accumulate({column}, {tracked})").alias("sketch")))
-    found = partial.groupBy(F.lit(0)).agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {items})")
+    found = partial.groupBy(F.lit("all").alias("whole")).agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {items})")
                         .alias("top"))
     return found.select(F.explode("top").alias("t")).select(F.col("t.item").alias(column))
 
