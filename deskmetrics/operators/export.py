@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StringType
+from pyspark.sql.types import DoubleType, FloatType, StringType, TimestampType
 
 from deskmetrics.config import EXPORT_TEXT_LIMIT
 
@@ -27,12 +27,15 @@ def sanitize_text(c: Column, limit: int = EXPORT_TEXT_LIMIT) -> Column:
 def export_sanitize(df: DataFrame, keep: tuple[str, ...] = ("ticket_id", "exported_at"),
                     limit: int = EXPORT_TEXT_LIMIT) -> DataFrame:
     """Every text column cut and cleaned for spreadsheet export; ±infinity in
-    floating-point columns becomes null (a cell cannot hold it); others unchanged."""
+    floating-point columns becomes null and zoned timestamps lose their zone
+    (a cell cannot hold either); others unchanged."""
     cols = []
     for field in df.schema.fields:
         c = F.col(field.name)
         if isinstance(field.dataType, StringType) and field.name not in keep:
             cols.append(sanitize_text(c, limit).alias(field.name))
+        elif isinstance(field.dataType, TimestampType):
+            cols.append(c.cast("timestamp_ntz").alias(field.name))
         elif isinstance(field.dataType, (DoubleType, FloatType)):
             cols.append(F.when(F.abs(c) != float("inf"), c).alias(field.name))
         else:
@@ -42,9 +45,8 @@ def export_sanitize(df: DataFrame, keep: tuple[str, ...] = ("ticket_id", "export
 
 def iso_text(ts: Column) -> Column:
     """``YYYY-MM-DD HH:MM:SS``, with ``.ffffff`` only when microseconds are non-zero."""
-    whole = F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
-    return F.when(F.date_format(ts, "SSSSSS") == "000000", whole).otherwise(
-        F.date_format(ts, "yyyy-MM-dd HH:mm:ss.SSSSSS"))
+    text = ts.cast("string")
+    return F.when(text.contains("."), F.rpad(text, 26, "0")).otherwise(text)
 
 
 def as_text(df: DataFrame) -> DataFrame:

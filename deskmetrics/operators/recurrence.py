@@ -80,7 +80,7 @@ def recurrence_summary(df: DataFrame) -> DataFrame:
     return merged.select(F.coalesce("distinct_contacts", F.lit(0)).alias("distinct_contacts"),
                          F.coalesce("repeat_groups", F.lit(0)).alias("repeat_groups"),
                          "top_name", "top_segment",
-                         F.coalesce("top_tickets", F.lit(0)).alias("top_tickets"))
+                         "top_tickets")
 
 
 def pareto_top_contacts(df: DataFrame, k: int = DEFAULT_THRESHOLDS.pareto_top_n) -> DataFrame:

@@ -2,28 +2,23 @@
 
 Exact quantiles
     Values are first reduced to distinct (value, multiplicity) pairs with a
-    partial aggregate, so a hot value is a single weighted row.  When a count
-    shows no group holds more than ``SINGLE_TASK_LIMIT`` distinct values,
-    Spark's weighted ``percentile`` merges the pairs in one task per group (a
-    bound that holds whatever the number of rows).  Otherwise the pairs are
-    range-partitioned so every task holds a contiguous, equally sized slice
-    of the sorted values; slice totals give each slice its starting position
-    and each task finds the values at the wanted positions on its own.  Both
-    paths interpolate linearly at 0-based position (n-1)·q.
+    partial aggregate, so a hot value is a single weighted row.  The pairs are
+    range-partitioned, so every task holds a contiguous slice of the sorted
+    values; slice totals give each slice its starting position and each task
+    finds the values at the wanted positions on its own.  Interpolation is
+    linear at 0-based position (n-1)·q.
 
 Global ranks
-    Up to ``SINGLE_TASK_LIMIT`` rows (counted first) one task numbers them;
-    beyond that, range partitioning plus per-slice offsets, where only the
-    slice table (one row per partition) is broadcast.
+    Range partitioning plus per-slice offsets, where only the slice table (one
+    row per partition) is broadcast.
+
+Both write their slices to the checkpoint folder while the query is built,
+so that every later step sees the same slices.
 
 Merging one-row partials
     Reports combine figures that come from different aggregation levels
     (row counts, per-contact counts, quantiles).  ``merge_rows`` unions the
     partial results and folds them with ``max`` per key, so no join is needed.
-
-Broadcasts
-    ``broadcast_if_small`` marks a side for broadcast only after a count
-    proves it small; larger sides are left to a shuffle join.
 """
 
 from __future__ import annotations
@@ -50,12 +45,6 @@ def merge_rows(frames: Sequence[DataFrame], by: Sequence[str] = ()) -> DataFrame
     return merged.groupBy(*by).agg(*[F.max(c).alias(c) for c in cols])
 
 
-# Largest number of rows a single task may merge or number on its own.  Above
-# it the distributed paths below are used; the count that decides is itself
-# a distributed job.
-SINGLE_TASK_LIMIT = 1_000_000
-
-
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -70,33 +59,15 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _largest_group(df: DataFrame, keys: Sequence[str]) -> int:
-    """Rows of the largest group of ``df`` (all rows without keys)."""
-    if not keys:
-        return df.count()
-    largest = df.groupBy(*keys).count().agg(F.max("count")).first()[0]
-    return largest or 0
-
-
-def _few_distinct(values: DataFrame, distinct: DataFrame, keys: Sequence[str], limit: int) -> bool:
-    """Whether every group provably holds at most ``limit`` distinct values:
-    first by its row count (one cheap pass), and only when that exceeds the
-    limit by counting the distinct values themselves."""
-    return _largest_group(values, keys) <= limit or _largest_group(distinct, keys) <= limit
-
-
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
                     names: Sequence[str], by: Sequence[str] = (),
-                    where: Column | None = None,
-                    single_task_limit: int = SINGLE_TASK_LIMIT) -> DataFrame:
+                    where: Column | None = None) -> DataFrame:
     """Exact quantiles of ``value`` per group, with linear interpolation.
 
     Returns one row per group that has at least one non-null value: the ``by``
     columns, ``n`` (values counted) and one column per name in ``names``.
     ``by`` should be a reporting key (month, segment); the per-slice position
-    table holds at most one row per (slice, group).  When no group has more
-    than ``single_task_limit`` distinct values (checked first), the built-in
-    weighted ``percentile`` does the same work with less overhead.
+    table holds at most one row per (slice, group).
     """
     keys = list(by)
     v = F.col(value).cast("double")
@@ -104,13 +75,6 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     src = src.select(*keys, v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
     distinct = src.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_w"))
 
-    if _few_distinct(src, distinct, keys, single_task_limit):
-        # Few distinct values: the built-in weighted percentile merges at most
-        # single_task_limit (value, count) pairs per group.
-        found = distinct.groupBy(*keys).agg(
-            F.sum("_w").alias("n"), F.percentile("_v", [float(p) for p in probs], F.col("_w")).alias("_q"))
-        return found.select(*keys, "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
-
     nparts = _partitions(df)
     sliced = (distinct.repartitionByRange(nparts, *keys, "_v")
               .withColumn("_pid", F.spark_partition_id()))
@@ -178,19 +142,14 @@ def approx_quantiles(df: DataFrame, value: str, probs: Sequence[float], names: S
     return found.select(*by, "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
-                single_task_limit: int = SINGLE_TASK_LIMIT) -> DataFrame:
+def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
     """Number the rows 1..n in ``order`` without a single-partition window.
 
     ``order`` must be a total order (its keys unique per row).  Rows are
     range-partitioned on the order and sorted inside each slice; a row's rank is
     its slice's offset (from slice sizes, at most one row per partition, so
-    the offset table is broadcast) plus its place in the slice.  Up to
-    ``single_task_limit`` rows (counted first) are numbered in one task.
+    the offset table is broadcast) plus its place in the slice.
     """
-    if df.count() <= single_task_limit:
-        # Few rows: one bounded task numbers them.
-        return df.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("long"))
     nparts = _partitions(df)
     sliced = (df.repartitionByRange(nparts, *order).sortWithinPartitions(*order)
               .withColumn("_pid", F.spark_partition_id())
@@ -202,13 +161,3 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
     ranked = sliced.join(F.broadcast(sizes.drop("_c")), "_pid")
     ranked = ranked.withColumn(rank_col, F.col("_off") + F.col("_mid") - F.col("_m0") + 1)
     return ranked.drop("_pid", "_mid", "_m0", "_off")
-
-
-# Largest catalogue broadcast to every task; bigger ones are joined by key.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast when a count proves it has at most
-    ``limit`` rows; otherwise unchanged, so the planner picks a shuffle join."""
-    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df

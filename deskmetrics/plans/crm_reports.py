@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deskmetrics.config import DEFAULT_PIPELINE
 from deskmetrics.operators import kpis, workload
 from deskmetrics.operators.enrich import derive_tickets
+from deskmetrics.session import job_dir
 from deskmetrics.sources import crm
 from deskmetrics.sources.tables import read_table
 
@@ -31,11 +32,14 @@ def crm_contact_dim(spark, data_dir):
     return crm.contact_dim(read_table(spark, data_dir, "crm_contacts"))
 
 
-def crm_ticket_sync(spark: SparkSession, data_dir: str, pipeline: str = DEFAULT_PIPELINE) -> DataFrame:
-    """The export-shaped ticket table of one CRM board."""
+def crm_ticket_sync(spark: SparkSession, data_dir: str, pipeline: str = DEFAULT_PIPELINE,
+                    out_dir: str | None = None) -> DataFrame:
+    """The export-shaped ticket table of one CRM board, written as Parquet."""
+    out = out_dir or job_dir(spark, "crm-tickets")
     t = lambda name: read_table(spark, data_dir, name)
-    return crm.ticket_sync(t("crm_ticket_pages"), t("crm_stages"), t("crm_owners"),
-                           t("crm_assoc_batches"), t("crm_contacts"), pipeline)
+    crm.ticket_sync(t("crm_ticket_pages"), t("crm_stages"), t("crm_owners"),
+                    t("crm_assoc_batches"), t("crm_contacts"), pipeline).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def crm_headline_kpis(spark, data_dir, pipeline: str = DEFAULT_PIPELINE):

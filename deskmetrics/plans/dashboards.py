@@ -14,16 +14,17 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from deskmetrics.config import DEFAULT_PIPELINE, SEGMENTS
 from deskmetrics.operators import (categories, checks, findings, kpis, recurrence, sla, telemetry,
                                    views, workload)
 from deskmetrics.operators.commit_log import glob_paths
-from deskmetrics.operators.enrich import backfill_ticket_columns, enrich_tickets
+from deskmetrics.operators.enrich import backfill_ticket_columns, enrich_tickets, unanswered_by
 from deskmetrics.operators.stats import merge_rows
 from deskmetrics.session import job_dir
 from deskmetrics.sources import crm, loaders
-from deskmetrics.sources.tables import TICKET_EXPORT_COLUMNS, read_table
+from deskmetrics.sources.tables import TICKET_EXPORT_COLUMNS, read_table, table_path
 from deskmetrics.streaming.crm_stream import page_stream
 
 
@@ -38,11 +39,14 @@ def landed_tickets(raw: DataFrame, export_files: DataFrame) -> DataFrame:
     return shaped.select(*TICKET_EXPORT_COLUMNS)
 
 
-def ticket_reports(enriched: DataFrame, view: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+def ticket_reports(enriched: DataFrame, view: DataFrame, every: DataFrame | None = None) -> dict[str, Callable[[], DataFrame]]:
     """Builders of every ticket report: view-filtered ones over ``view``,
     specialist and segment comparisons over the whole table.  Builders, not
     DataFrames, because building a report may itself run a small job (a
-    size check); the writer runs builders side by side."""
+    sorted slice); the writer runs builders side by side.  ``every`` is the
+    view before it is narrowed to unanswered tickets: shares of unanswered
+    tickets are taken of it."""
+    every = view if every is None else every
     reports = {
         "headline_kpis": lambda: kpis.headline_kpis(view),
         "it_handoff": lambda: kpis.it_handoff(view),
@@ -50,10 +54,10 @@ def ticket_reports(enriched: DataFrame, view: DataFrame) -> dict[str, Callable[[
         "effective_resolution": lambda: kpis.effective_resolution(view),
         "priority_quality": lambda: kpis.priority_quality(view),
         "repeat_ticket_share": lambda: kpis.repeat_ticket_share(view),
-        "unanswered_by_segment": lambda: kpis.unanswered_by_segment(view),
+        "unanswered_by_segment": lambda: kpis.unanswered_by_segment(every),
         "category_distribution": lambda: categories.category_distribution(view),
-        "category_leak_rate": lambda: categories.category_leak_rate(view),
-        "top_leak_categories": lambda: categories.top_leak_categories(view),
+        "category_leak_rate": lambda: categories.category_leak_rate(every),
+        "top_leak_categories": lambda: categories.top_leak_categories(every),
         "recurrence_ranking": lambda: recurrence.recurrence_ranking(view),
         "repeat_contacts": lambda: recurrence.repeat_contacts(view),
         "recurrence_summary": lambda: recurrence.recurrence_summary(view),
@@ -64,13 +68,19 @@ def ticket_reports(enriched: DataFrame, view: DataFrame) -> dict[str, Callable[[
         "segment_close_times": lambda: sla.segment_close_times(enriched),
         "segment_sla_crosstab": lambda: sla.segment_sla_crosstab(enriched),
         "findings": lambda: findings.findings(view),
+        "findings_summary": lambda: findings.findings_summary(view),
+        "top_categories": lambda: categories.top_categories(view),
+        "top_unanswered_contacts": lambda: recurrence.top_unanswered_contacts(view),
+        "close_time_stats": lambda: kpis.close_time_stats(view),
+        "repeat_contact_count": lambda: kpis.repeat_contact_count(view),
+        "owner_sla": lambda: workload.owner_sla(view),
     }
     reports["owner_workload"] = lambda: workload.owner_workload(view)
     if "export_file" in view.columns:
         reports["kpis_by_export_month"] = lambda: kpis.kpis_by_export_month(view)
         reports["open_backlog_age"] = lambda: workload.open_backlog_age(view)
         reports["sla_compliance_by_month"] = lambda: sla.sla_compliance_by_month(view)
-        reports["category_leak_by_month"] = lambda: categories.category_leak_by_month(view)
+        reports["category_leak_by_month"] = lambda: categories.category_leak_by_month(every)
     if "first_response_ms" in view.columns:
         reports["first_response_stats"] = lambda: workload.first_response_stats(view)
     for column in categories.DISTRIBUTION_COLUMNS:
@@ -92,19 +102,24 @@ def ticket_dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str |
                              segments: Sequence[str] = SEGMENTS,
                              priorities: Sequence[str] | None = None,
                              statuses: Sequence[str] | None = None,
-                             unanswered_only: bool = False) -> DataFrame:
+                             unanswered_only: bool = False, criterion: str = "either") -> DataFrame:
     """Land the ticket files (CSV or workbook), enrich, write the ticket
     table and every report for the chosen view; returns the view's findings.
 
-    ``priorities`` / ``statuses`` of ``None`` keep every value.
+    ``priorities`` / ``statuses`` of ``None`` keep every value; ``criterion``
+    (resolution, category or either) says what counts as unanswered.
     """
     out = out_dir or job_dir(spark, "ticket-dashboard")
     export_files = read_table(spark, data_dir, "export_files")
     raw, _rejected = loaders.load_files(export_files, "tickets", f"{out}/landed")
     enrich_tickets(landed_tickets(raw, export_files)).write.parquet(f"{out}/tickets")
-    enriched = spark.read.parquet(f"{out}/tickets")
-    view = views.filter_view(enriched, segments, priorities, statuses, unanswered_only)
-    _write_all(ticket_reports(enriched, view), out)
+    enriched = spark.read.parquet(f"{out}/tickets").withColumn("unanswered", unanswered_by(criterion))
+    every = views.filter_view(enriched, segments, priorities, statuses)
+    view = every.where("unanswered") if unanswered_only else every
+    managers = telemetry.load_telemetry(read_table(spark, data_dir, "telemetry_report"))
+    reports = ticket_reports(enriched, view, every)
+    reports["facet_values"] = lambda: views.facet_values(enriched, managers)
+    _write_all(reports, out)
     return spark.read.parquet(f"{out}/reports/findings")
 
 
@@ -163,11 +178,12 @@ def _refresh(data_dir: str, out: str, pipeline: str):
 
 def crm_dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                           pipeline: str = DEFAULT_PIPELINE, interval: str = "15 minutes",
-                          once: bool = True) -> DataFrame:
+                          once: bool = True) -> DataFrame | StreamingQuery:
     """Live CRM dashboard: whenever new pages have landed, at most every
     ``interval``, rebuild the ticket table from all pages and catalogues and
     rewrite every report under ``refresh-<batch>``.  With ``once`` the stream
-    processes what has landed and stops; returns the latest headline figures.
+    processes what has landed and stops, and the latest headline figures are
+    returned; without it, the running query.
 
     A refresh is finished when its attempt folder holds a ``_DONE`` marker; a
     restart skips finished refreshes and redoes an unfinished one in a new
@@ -175,13 +191,13 @@ def crm_dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | Non
     """
     out = out_dir or job_dir(spark, "crm-dashboard")
     schema = read_table(spark, data_dir, "crm_ticket_pages").schema
-    pages = page_stream(spark, data_dir, schema, file_glob="crm_ticket_pages.parquet")
+    pages = page_stream(spark, table_path(data_dir, "crm_ticket_pages"), schema)
     writer = (pages.select("page_no").writeStream.foreachBatch(_refresh(data_dir, out, pipeline))
               .option("checkpointLocation", f"{out}/checkpoint"))
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)
     query = writer.start()
     if not once:
-        return None
+        return query
     query.awaitTermination()
     done = spark.read.parquet(f"{out}/refresh-*/_DONE").orderBy(F.col("batch").desc()).first()
     return spark.read.parquet(f"{done.folder}/reports/headline_kpis")

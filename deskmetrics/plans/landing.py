@@ -7,10 +7,11 @@ under the session's shared checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deskmetrics.operators import enrich, export, snapshots
-from deskmetrics.session import job_dir
-from deskmetrics.sources import csv_files
+from deskmetrics.session import job_dir, state_dir as kept_state
+from deskmetrics.sources import csv_files, workbooks
 from deskmetrics.sources.tables import read_table
 
 
@@ -35,6 +36,17 @@ def ingest_check_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _land(spark, data_dir, "checks", out_dir)
 
 
+def workbook_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rows of all dropped spreadsheet workbooks: tickets, telemetry and checks
+    in one table, told apart by ``source_kind``, with each kind's own columns."""
+    out = out_dir or job_dir(spark, "workbooks")
+    files, tables = read_table(spark, data_dir, "workbook_files"), []
+    for kind in csv_files.KINDS:
+        rows, _rejected = workbooks.land_workbooks(files.where(F.col("folder") == kind), kind, out)
+        tables.append(rows.withColumn("source_kind", F.lit(kind)))
+    return tables[0].unionByName(tables[1], True).unionByName(tables[2], True)
+
+
 def enrich_tickets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every export row with the derived ticket columns, written as Parquet."""
     out = out_dir or job_dir(spark, "enriched-tickets")
@@ -47,7 +59,7 @@ def upsert_ticket_snapshots(spark: SparkSession, data_dir: str, state_dir: str |
 
     Restartable: exports already recorded in the state's log are skipped.
     """
-    state = state_dir or job_dir(spark, "ticket-snapshots")
+    state = state_dir or kept_state(spark, "ticket-snapshots")
     return snapshots.upsert_exports(spark, read_table(spark, data_dir, "ticket_export"), state)
 
 

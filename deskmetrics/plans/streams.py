@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskmetrics.session import job_dir
+from deskmetrics.session import state_dir
+from deskmetrics.sources.tables import table_path
 from deskmetrics.streaming import crm_stream
 
 
 def crm_ticket_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Current state of every CRM ticket after applying all landed pages."""
-    work = work_dir or job_dir(spark, "crm-ticket-stream")
-    crm_stream.run_ticket_state(spark, data_dir, f"{work}/state", f"{work}/checkpoint",
-                                file_glob="crm_ticket_pages.parquet")
+    work = work_dir or state_dir(spark, "crm-ticket-stream")
+    crm_stream.run_ticket_state(spark, table_path(data_dir, "crm_ticket_pages"), f"{work}/state", f"{work}/checkpoint")
     return crm_stream.ticket_state(spark, f"{work}/state")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from deskmetrics.operators import checks, telemetry
+from deskmetrics.session import job_dir
 from deskmetrics.sources.tables import read_table
 
 
@@ -18,14 +19,19 @@ def typed_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.load_checks(read_table(spark, data_dir, "check_log"))
 
 
-def load_telemetry(spark, data_dir):
-    """Typed specialist telemetry."""
-    return typed_telemetry(spark, data_dir)
+def _written(table: DataFrame, out: str) -> DataFrame:
+    table.write.parquet(out)
+    return table.sparkSession.read.parquet(out)
 
 
-def load_checks(spark, data_dir):
-    """Typed technical-check log."""
-    return typed_checks(spark, data_dir)
+def load_telemetry(spark, data_dir, out_dir: str | None = None):
+    """Typed specialist telemetry, written as Parquet."""
+    return _written(typed_telemetry(spark, data_dir), out_dir or job_dir(spark, "telemetry"))
+
+
+def load_checks(spark, data_dir, out_dir: str | None = None):
+    """Typed technical-check log, written as Parquet."""
+    return _written(typed_checks(spark, data_dir), out_dir or job_dir(spark, "checks"))
 
 
 def telemetry_filter(spark, data_dir, min_sessions: float = 20, manager: str | None = None):

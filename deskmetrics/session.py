@@ -63,6 +63,13 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
         "(or call sparkContext.setCheckpointDir) before running this job")
 
 
+def state_dir(spark: SparkSession, job: str) -> str:
+    """The folder where ``job`` keeps its state between runs: under
+    ``spark.deskmetrics.stateDir``, or a fresh one where that is not set."""
+    root = spark.conf.get("spark.deskmetrics.stateDir", None)
+    return f"{root.rstrip('/')}/{job}" if root else job_dir(spark, job)
+
+
 def job_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     import uuid

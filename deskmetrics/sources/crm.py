@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from deskmetrics.config import DEFAULT_PIPELINE
 from deskmetrics.functions import parse_timestamp, strip, to_number
-from deskmetrics.operators.stats import broadcast_if_small
 
 NO_NAME = "Sin nombre"
 
@@ -98,9 +97,8 @@ def ticket_sync(pages: DataFrame, stages: DataFrame, owners: DataFrame, batches:
 
     Status is the stage label (else the raw stage id), owner the owner label
     (else ''), contact the label of the first associated contact (else '').
-    The stage and owner catalogues are broadcast when a count shows they are
-    small (they normally are); contacts and associations grow with the data
-    and are joined by key, leaving the strategy to AQE.
+    All sides are joined by key; adaptive execution broadcasts those whose
+    measured bytes are small.
     """
     objects = ticket_objects(pages).where(F.col("p.hs_pipeline") == pipeline)
     if require_tickets and objects.isEmpty():
@@ -114,9 +112,8 @@ def ticket_sync(pages: DataFrame, stages: DataFrame, owners: DataFrame, batches:
                             F.col("contact_id").cast("string") == F.col("_cid"), "inner")
                       .select("ticket_id", F.col("label").alias("contact_label")))
     t = latest.select("ticket_id", "p.*")
-    stages_side, owners_side = broadcast_if_small(stages_of_board), broadcast_if_small(owners_dim)
-    t = (t.join(stages_side, t["hs_pipeline_stage"] == stages_side["stage_id"], "left")
-          .join(owners_side, t["hubspot_owner_id"] == owners_side["owner_id"], "left")
+    t = (t.join(stages_of_board, t["hs_pipeline_stage"] == stages_of_board["stage_id"], "left")
+          .join(owners_dim, t["hubspot_owner_id"] == owners_dim["owner_id"], "left")
           .join(contact_labels, "ticket_id", "left"))
     renamed = [F.col(src).alias(dst) for src, dst in TICKET_PROPERTIES.items()]
     out = t.select(

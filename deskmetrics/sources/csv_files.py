@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import csv
 import io
+import itertools
 import re
 import sys
 import unicodedata
@@ -95,13 +96,10 @@ class FileKind:
 
 
 def _ticket_match(headers: list[str]) -> dict[str, int]:
-    lookup = {alias: canon for canon, aliases in TICKET_HEADER_ALIASES.items() for alias in aliases}
-    found: dict[str, int] = {}
-    for i, h in enumerate(headers):
-        canon = lookup.get(normalise_header(h))
-        if canon is not None:
-            found[canon] = i  # a later duplicate wins
-    return found
+    names = {normalise_header(h): i for i, h in enumerate(headers)}  # a later duplicate wins
+    found = {canon: next((names[a] for a in aliases if a in names), None)
+             for canon, aliases in TICKET_HEADER_ALIASES.items()}
+    return {canon: i for canon, i in found.items() if i is not None}
 
 
 def _exact_match(table: dict[str, str], trim: bool) -> Callable[[list[str]], dict[str, int]]:
@@ -182,6 +180,9 @@ def parse_file(file_name: str, content: bytes, kind: FileKind) -> Iterator[dict]
     yield from canonical_rows(file_name, header, reader, kind)
 
 
+ROWS_PER_FRAME = 5000   # parsed rows a task holds before it passes them on
+
+
 def parse_files(files: DataFrame, kind: FileKind, partitions: int | None = None,
                 parser: Callable[[str, bytes, FileKind], Iterator[dict]] = parse_file) -> DataFrame:
     """Parse every file of ``files`` (columns ``file_name``, ``content``).
@@ -198,11 +199,10 @@ def parse_files(files: DataFrame, kind: FileKind, partitions: int | None = None,
 
     def parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
-            for file_name, content in zip(batch["file_name"], batch["content"]):
-                out.extend(parser(file_name, bytes(content), kind))
-            frame = pd.DataFrame(out, columns=names, dtype=object)
-            yield frame.astype({"line_no": "Int64"})
+            rows = (row for file_name, content in zip(batch["file_name"], batch["content"])
+                    for row in parser(file_name, bytes(content), kind))
+            while part := list(itertools.islice(rows, ROWS_PER_FRAME)):
+                yield pd.DataFrame(part, columns=names, dtype=object).astype({"line_no": "Int64"})
 
     # Spread files over tasks by name; without an explicit count adaptive
     # execution sizes the partitions by the files' bytes.

@@ -38,7 +38,7 @@ def load_files(files: DataFrame, kind_name: str, out_dir: str,
 
 def canonical_columns(df: DataFrame) -> DataFrame:
     """Rename export headers to canonical ticket columns (the header rules of
-    CSV landing: normalised aliases, a later duplicate wins, unknown columns
+    CSV landing: normalised, the first alias present wins, unknown columns
     kept as they are)."""
     found = csv_files._ticket_match(df.columns)
     names = list(df.columns)

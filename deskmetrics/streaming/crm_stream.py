@@ -27,13 +27,14 @@ STATE_COLUMNS = ("ticket_id", "pipeline_id", "stage_id", "resolution", "owner_id
 
 def page_stream(spark: SparkSession, folder: str, schema: StructType, file_glob: str | None = None,
                 files_per_trigger: int | None = None) -> DataFrame:
-    """Pages arriving as Parquet files in ``folder``."""
+    """Pages arriving as Parquet files in ``folder``, which can also be a single
+    file: the stream reader takes one only as a pattern, hence the brackets."""
     reader = spark.readStream.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder[:-1]}[{folder[-1]}]")
 
 
 def latest_ticket_versions(pages: DataFrame) -> DataFrame:
@@ -61,10 +62,13 @@ def latest_ticket_versions(pages: DataFrame) -> DataFrame:
 def _upsert(state_dir: str):
     def apply(updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
-        log = read_log(spark, state_dir)
-        if any(e.get("batch") == batch_id for e in log):
-            return
-        commit = (log[-1]["commit"] + 1) if log else 1
+        entries = read_log(spark, state_dir)
+        commit = (entries[-1]["commit"] + 1) if entries else 1
+        # A batch that was merged but not recorded by the stream comes again.
+        # It has to run, so that its state is saved, and starts from the table
+        # as it was before it.
+        log = [e for e in entries if e["batch"] < batch_id]
+        updates.persist()
         version = f"{state_dir}/versions/v{commit}-{uuid.uuid4().hex[:12]}"
         if log:
             old = spark.read.parquet(log[-1]["version"])
@@ -74,6 +78,7 @@ def _upsert(state_dir: str):
         merged.select(*STATE_COLUMNS).write.parquet(version)
         write_log(spark, state_dir, {"commit": commit, "version": version, "batch": batch_id,
                                       "exports": []})
+        updates.unpersist()
     return apply
 
 

@@ -55,7 +55,8 @@ def test_parse_timestamp(spark):
 def test_numbers(spark):
     assert one_col(spark, ["-", "–", "x", "3.0", None, "26", " 7 "], to_metric) == \
         [0.0, 0.0, 0.0, 3.0, 0.0, 26.0, 7.0]
-    assert one_col(spark, ["x", "26.0", "NaN", None], to_number) == [None, 26.0, None, None]
+    assert one_col(spark, ["x", "26.0", "NaN", None, "12d", "5F", "inf", "-Infinity", " 1e3 ", "-.5"], to_number) == \
+        [None, 26.0, None, None, None, None, None, None, 1000.0, -0.5]
 
 
 def test_strip_unicode_space(spark):

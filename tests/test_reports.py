@@ -23,7 +23,7 @@ def hms(hours: float) -> str:
 
 def test_exact_quantiles_without_keys_distributed(spark):
     df = spark.createDataFrame([(float(x),) for x in (0, 1, 2, 4, 10)] + [(None,)], "v double")
-    r = exact_quantiles(df, "v", [0.5, 0.9], ["m", "p"], where=F.col("v") > 0, single_task_limit=0).first()
+    r = exact_quantiles(df, "v", [0.5, 0.9], ["m", "p"], where=F.col("v") > 0).first()
     assert (r.n, r.m, r.p) == (4, pytest.approx(3.0), pytest.approx(8.2))
 
 
@@ -50,9 +50,8 @@ def test_open_plus_closed_is_total(spark):
     assert r.repeat_contacts == 4
 
 
-@pytest.mark.parametrize("limit", [0, 1_000_000])
 @pytest.mark.parametrize("parts", [1, 3, 7])
-def test_exact_quantiles_match_percentile(spark, parts, limit):
+def test_exact_quantiles_match_percentile(spark, parts):
     rnd = random.Random(parts)
     # a hot value holds a third of the rows
     data = [(rnd.choice("abc"), float(rnd.randint(0, 50)) if rnd.random() > 0.33 else 7.0) for _ in range(600)]
@@ -60,7 +59,7 @@ def test_exact_quantiles_match_percentile(spark, parts, limit):
     df = spark.createDataFrame(data, "g string, v double").repartition(parts)
     probs = [0.0, 0.1, 0.5, 0.9, 1.0]
     names = [f"q{i}" for i in range(len(probs))]
-    found = exact_quantiles(df, "v", probs, names, by=["g"], single_task_limit=limit)
+    found = exact_quantiles(df, "v", probs, names, by=["g"])
     got = {r.g: [r[n] for n in names] for r in found.collect()}
     want = {r.g: list(r.p) for r in df.groupBy("g").agg(F.percentile("v", probs).alias("p")).collect()}
     assert got.keys() == want.keys()
@@ -79,14 +78,13 @@ def test_approx_quantiles_rank_error(spark):
         assert upto >= q - 0.01 and below <= q + 0.01
 
 
-@pytest.mark.parametrize("limit", [0, 1_000_000])
 @pytest.mark.parametrize("parts", [1, 5])
-def test_global_rank_matches_row_number(spark, parts, limit):
+def test_global_rank_matches_row_number(spark, parts):
     rnd = random.Random(11)
     rows = [(f"n{rnd.randint(0, 40)}", rnd.choice([None, "x", "y"]), rnd.randint(1, 5)) for _ in range(300)]
     df = spark.createDataFrame(rows, "name string, mail string, n int").distinct().repartition(parts)
     order = [F.col("n").desc(), F.col("name").asc_nulls_last(), F.col("mail").asc_nulls_last()]
-    got = sorted((tuple(r) for r in global_rank(df, order, single_task_limit=limit).collect()), key=repr)
+    got = sorted((tuple(r) for r in global_rank(df, order).collect()), key=repr)
     want = sorted((tuple(r) for r in df.withColumn("rank", F.row_number().over(Window.orderBy(*order))).collect()),
                   key=repr)
     assert got == want
@@ -204,14 +202,6 @@ def test_segment_counts_sum_to_unanswered(spark):
     assert (r.specialist, r.staff, r.external) == (2, 1, 2)
 
 
-def test_broadcast_only_when_small(spark):
-    from deskmetrics.operators.stats import broadcast_if_small
-    small = spark.range(5)
-    plan = lambda d: spark.range(100).join(d, "id")._jdf.queryExecution().optimizedPlan().toString()
-    assert "broadcast" in plan(broadcast_if_small(small, limit=10)).lower()
-    assert "broadcast" not in plan(broadcast_if_small(small, limit=3)).lower()
-
-
 def test_checkpoint_folder_is_read_from_the_session(spark):
     from deskmetrics.session import require_checkpoint_dir
     assert require_checkpoint_dir(spark) == spark.sparkContext.getCheckpointDir()

@@ -63,3 +63,22 @@ def test_stream_counts_every_version_once(spark, scratch):
     got = {r.ticket_id: r.versions for r in crm_stream.ticket_state(spark, state).collect()}
     _, seen = brute_force([p.asDict(recursive=True) for p in pages])
     assert got == seen
+
+
+def test_stop_between_merge_and_commit(spark, scratch):
+    """The stream's own record of the last batch is missing, as after a stop
+    right after the merge; the batch runs again and nothing counts twice."""
+    src = spark.read.parquet(os.path.join(data_dir("sf0.001"), "crm_ticket_pages.parquet"))
+    pages, landing = os.path.join(scratch, "pages.parquet"), os.path.join(scratch, "state")
+    src.repartition(3).write.parquet(pages)
+    crm_stream.run_ticket_state(spark, pages, landing, os.path.join(scratch, "ck"))
+    before = sorted(map(repr, crm_stream.ticket_state(spark, landing).collect()))
+    commits = os.path.join(scratch, "ck", "commits")
+    held = os.path.join(scratch, "held")
+    os.makedirs(held)
+    for name in os.listdir(commits):
+        os.rename(os.path.join(commits, name), os.path.join(held, name))
+    crm_stream.run_ticket_state(spark, pages, landing, os.path.join(scratch, "ck"))
+    assert sorted(map(repr, crm_stream.ticket_state(spark, landing).collect())) == before
+    _, seen = brute_force([p.asDict(recursive=True) for p in src.collect()])
+    assert {r.ticket_id: r.versions for r in crm_stream.ticket_state(spark, landing).collect()} == seen
