@@ -71,6 +71,14 @@ def bpe_encoder(path: str) -> Callable[[list[str]], Iterator[np.ndarray]]:
     return encode
 
 
+@functools.cache
+def highest_id(path: str) -> int:
+    """The largest token id of a tokenizers file."""
+    with open(path, encoding="utf-8") as f:
+        found = json.load(f)
+    return max([*found["model"]["vocab"].values(), *[t["id"] for t in found["added_tokens"]]])
+
+
 def merge_count(symbols: Iterable[str], ranks: dict[str, float]) -> list[str]:
     """Byte-pair merging with a heap over a linked list.
 

@@ -1,8 +1,8 @@
 """Token ids in Arrow files of equal-length sequences.
 
 Each shard is an Arrow file whose batches hold two fixed-size-list columns,
-``ids`` and ``mask`` (0 where the last sequence is padded).  Their values are
-one flat buffer, so sequence k of a memory-mapped file is a slice, without
+``ids`` (16 bits each where the vocabulary allows) and ``mask`` (false where the
+last sequence is padded).  Their values are one flat buffer, so sequence k of a memory-mapped file is a slice, without
 copying.  A second small file lists the shard's documents.  Shards follow
 each other in ascending document id.
 
@@ -22,7 +22,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from deskmetrics.llm.encoders import bpe_encoder
+from deskmetrics.llm.encoders import bpe_encoder, highest_id
 
 SEQUENCE = 2048
 BATCH_SEQUENCES = 128
@@ -35,10 +35,11 @@ def open_store(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 class _ShardWriter:
-    def __init__(self, out_dir: str, length: int):
+    def __init__(self, out_dir: str, length: int, wide: bool):
         self.store, folder = open_store(out_dir)
         self.path, self.length = f"{folder}/{uuid.uuid4().hex}", length
-        self.schema = pa.schema({"ids": pa.list_(pa.uint32(), length), "mask": pa.list_(pa.uint8(), length)})
+        self.dtype = np.uint32 if wide else np.uint16
+        self.schema = pa.schema({"ids": pa.list_(pa.from_numpy_dtype(self.dtype), length), "mask": pa.list_(pa.bool_(), length)})
         self.sink = self.store.open_output_stream(f"{self.path}.arrow")
         self.file = pa.ipc.new_file(self.sink, self.schema)
         self.waiting: list[np.ndarray] = []
@@ -56,9 +57,8 @@ class _ShardWriter:
     def _write(self, n: int, pad: int = 0) -> None:
         flat = np.concatenate(self.waiting)
         self.waiting, self.size = [flat[n:]], self.size - n
-        ids = np.concatenate([flat[:n], np.zeros(pad, np.uint32)]).astype(np.uint32)
-        mask = np.ones(len(ids), np.uint8)
-        mask[n:] = 0
+        ids = np.concatenate([flat[:n], np.zeros(pad, np.uint32)]).astype(self.dtype)
+        mask = np.arange(len(ids)) < n
         lists = [pa.FixedSizeListArray.from_arrays(pa.array(x), self.length) for x in (ids, mask)]
         self.file.write_batch(pa.RecordBatch.from_arrays(lists, schema=self.schema))
 
@@ -89,7 +89,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, out_dir: str, end_id
                 continue
             if shard is None:
                 open_store(out_dir)[0].create_dir(open_store(out_dir)[1], recursive=True)
-                shard = _ShardWriter(out_dir, length)
+                shard = _ShardWriter(out_dir, length, max(highest_id(tokenizer_path), end_id) > 0xFFFF)
             for key, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1).to_pylist())):
                 shard.add(key, np.append(ids, np.uint32(end_id)))
             key_type = batch.column(0).type
@@ -147,7 +147,7 @@ def _documents(file: pa.ipc.RecordBatchFileReader, docs: pa.Table, before: int)
                     flat = file.get_batch(number).column(0).flatten().to_numpy()
                     first, last = last, last + len(flat)
                 piece = flat[start - first:start - first + n]
-                found.append(piece.tobytes())
+                found.append(piece.astype("<u4").tobytes())
                 start, n = start + len(piece), n - len(piece)
             out.append(b"".join(found))
         starts = pa.array(np.asarray(part.column(1)) + before)

@@ -77,7 +77,7 @@ def test_token_files_round_trip(spark, scratch):
     for shard in spark.read.parquet(manifest).collect():
         with pa.memory_map(shard.path + ".arrow") as f:
             table = pa.ipc.open_file(f).read_all()
-            assert table.schema.field("ids").type == pa.list_(pa.uint32(), 16)
+            assert table.schema.field("ids").type == pa.list_(pa.uint16(), 16)
             assert sum(map(sum, table["mask"].to_pylist())) == shard.n_tokens
     assert open_store("file:/some/folder")[1] == "/some/folder"
 
