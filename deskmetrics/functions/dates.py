@@ -9,10 +9,10 @@ from deskmetrics.functions._cache import reusable
 from deskmetrics.functions.text import _col, strip
 
 # ISO date, optionally with a time (space or 'T'), a fraction and 'Z' or an offset ±HH:MM.
-ISO_PATTERN = (r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
-               r"(?:[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?)?$")
+ISO_PATTERN = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+               r"(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?(?:Z|[+-][0-9]{2}:[0-9]{2})?)?$")
 # Day-first date with hours and minutes, e.g. 08/11/2025 22:42.
-DAY_FIRST_PATTERN = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2})$"
+DAY_FIRST_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}$"
 
 
 @reusable
@@ -30,17 +30,15 @@ def parse_timestamp(c: Column | str) -> Column:
 def parse_stripped_timestamp(s: Column | str) -> Column:
     """``parse_timestamp`` of text already stripped of surrounding space."""
     s = _col(s)
-    iso = lambda i: F.regexp_extract(s, ISO_PATTERN, i)
-    dmy = lambda i: F.regexp_extract(s, DAY_FIRST_PATTERN, i)
-    time_part = F.when(iso(2) == "", F.lit("00:00:00")).otherwise(iso(2))
-    iso_local = F.concat(iso(1), F.lit(" "), time_part, iso(3)).try_cast("timestamp_ntz")
-    zone = iso(4)
-    offset_seconds = (F.when((zone == "") | (zone == "Z"), F.lit(0))
-                      .otherwise((F.substring(zone, 2, 2).cast("int") * 3600
-                                  + F.substring(zone, 5, 2).cast("int") * 60)
-                                 * F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))))
-    iso_utc = F.timestamp_add("SECOND", -offset_seconds, iso_local)
-    dmy_local = F.concat(dmy(3), F.lit("-"), dmy(2), F.lit("-"), dmy(1), F.lit(" "),
-                         dmy(4), F.lit(":"), dmy(5), F.lit(":00")).try_cast("timestamp_ntz")
-    return (F.when(s.rlike(ISO_PATTERN), iso_utc)
+    part = lambda start, length: F.substring(s, start, length)
+    number = lambda start: part(start, 2).try_cast("int")
+    # both formats have fixed places once the pattern fits; a zone is the last 1 or 6 characters
+    offset = (F.length(s) > 19) & part(-6, 1).isin("+", "-")
+    zone_length = F.when(s.endswith("Z"), F.lit(1)).when(offset, F.lit(6)).otherwise(F.lit(0))
+    iso_local = F.left(s, F.length(s) - zone_length).try_cast("timestamp_ntz")
+    ahead = F.when(offset, (number(-5) * 3600 + number(-2) * 60)
+                   * F.when(part(-6, 1) == "-", F.lit(-1)).otherwise(F.lit(1))).otherwise(F.lit(0))
+    dmy_local = F.concat(part(7, 4), F.lit("-"), part(4, 2), F.lit("-"), part(1, 2), F.lit(" "),
+                         part(12, 5), F.lit(":00")).try_cast("timestamp_ntz")
+    return (F.when(s.rlike(ISO_PATTERN), F.timestamp_add("SECOND", -ahead, iso_local))
             .when(s.rlike(DAY_FIRST_PATTERN), dmy_local))

@@ -1,11 +1,10 @@
 """Rule-based findings on the ticket table.
 
-All figures the rules read are gathered in one summary row: one scalar
-aggregate over the tickets plus three grouped ones (category tokens, contact
-groups, raw contacts), each reduced to a single row and folded together with
-``merge_rows``.  Each rule is then a struct expression over that row (null
-when the rule does not fire), so nine rules cost four aggregations, not nine
-scans.
+All figures the rules read are gathered in one summary row.  The tickets are
+read three times: counts per raw contact (which also give the totals, the
+contact groups and the busiest contacts), close times and category tokens.
+Each part is reduced to a single row and folded in with ``merge_rows``.  Each
+rule is then a struct expression over that row (null when it does not fire).
 """
 
 from __future__ import annotations
@@ -19,9 +18,9 @@ from deskmetrics.config import (DEFAULT_PRIORITY_PHRASE, DEFAULT_THRESHOLDS, LEV
 from deskmetrics.functions import pct
 from deskmetrics.functions._cache import reusable
 from deskmetrics.operators.categories import leak_counts
-from deskmetrics.operators.kpis import contact_counts, positive_close
-from deskmetrics.operators.recurrence import contact_groups, top_group
-from deskmetrics.operators.stats import exact_quantiles, merge_rows
+from deskmetrics.operators.kpis import positive_close
+from deskmetrics.operators.recurrence import GROUP, top_group
+from deskmetrics.operators.stats import checkpointed, exact_quantiles, merge_rows
 
 FINDING_COLUMNS = ("rule_id", "level", "subject", "value", "value2", "numerator", "denominator", "title")
 RULE_IDS = tuple(range(1, 10))
@@ -50,7 +49,7 @@ ALL_PARTS = ("quantiles", "worst", "repeater", "top")
 def finding_figures(df: DataFrame, t: Thresholds = DEFAULT_THRESHOLDS,
                     parts: tuple[str, ...] = ALL_PARTS) -> DataFrame:
     """One row with the figures the rules need (``parts`` picks the grouped ones)."""
-    frames = [df.agg(
+    counts = [
         F.count(F.lit(1)).alias("total"),
         F.count_if("unanswered").alias("unanswered"),
         F.count_if(F.col("unanswered") & (F.col("segment") == SEGMENT_SPECIALIST)).alias("spec_unanswered"),
@@ -58,18 +57,26 @@ def finding_figures(df: DataFrame, t: Thresholds = DEFAULT_THRESHOLDS,
         F.count_if(F.lower("priority") == DEFAULT_PRIORITY_PHRASE).alias("medium_priority"),
         F.count_if(F.lower("resolution") == RESOLVED_PHRASE).alias("resolved"),
         F.count_if(~F.col("is_closed")).alias("open"),
-        F.count_if(positive_close()).alias("n_valid"))]
+        F.count_if(positive_close()).alias("n_valid")]
+    contacts = None
+    if {"repeater", "top"} & set(parts):
+        contacts = checkpointed(df.groupBy("contact", *GROUP).agg(*counts))
+        names = [c for c in contacts.columns if c not in ("contact", *GROUP)]
+        frames = [contacts.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in names])]
+    else:
+        frames = [df.agg(*counts)]
     if "quantiles" in parts:
         frames.append(exact_quantiles(df, "close_hours", [0.5, 0.9], ["median_hours", "p90_hours"],
                                       where=positive_close()).drop("n"))
     if "worst" in parts:
         frames.append(_worst_category(df, t))
     if "repeater" in parts:
-        frames.append(top_group(contact_groups(df, unanswered_only=True)).select(
+        groups = contacts.where("unanswered > 0").groupBy(*GROUP).agg(F.sum("unanswered").alias("tickets"))
+        frames.append(top_group(groups).select(
             F.col("contact_name").alias("rep_name"), F.col("tickets").alias("rep_tickets")))
     if "top" in parts:
-        top = contact_counts(df).orderBy(F.col("n").desc()).limit(t.pareto_top_n)
-        frames.append(top.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("top10_tickets")))
+        top = contacts.where("contact is not null").orderBy(F.col("total").desc()).limit(t.pareto_top_n)
+        frames.append(top.agg(F.coalesce(F.sum("total"), F.lit(0)).alias("top10_tickets")))
     return merge_rows(frames)
 
 

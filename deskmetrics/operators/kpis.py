@@ -43,18 +43,21 @@ def headline_kpis(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Totals, unanswered share, closed/open, escalations, close-time
     statistics (hours above zero) and repeat contacts, per group.
 
-    Without ``by`` the result is exactly one row, also for empty input.
+    Without ``by`` the result is exactly one row, also for empty input.  The
+    tickets are read twice: for the counts, added up from those per contact,
+    and for the close times.
     """
-    base = df.groupBy(*by).agg(
+    per_contact = df.groupBy(*by, "contact").agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if("unanswered").alias("unanswered"),
         F.count_if("is_closed").alias("closed"),
-        F.count_if("escalated_it").alias("escalated"),
-        F.avg(F.when(positive_close(), F.col("close_hours"))).alias("mean_close_hours"))
+        F.count_if("escalated_it").alias("escalated"))
+    counts = per_contact.groupBy(*by).agg(
+        *[F.sum(c).alias(c) for c in ("total", "unanswered", "closed", "escalated")],
+        F.count_if(F.col("contact").isNotNull() & (F.col("total") > 1)).alias("repeat_contacts"))
     quant = exact_quantiles(df, "close_hours", [0.5, 0.9], ["median_close_hours", "p90_close_hours"],
-                            by=by, where=positive_close()).drop("n")
-    repeat = repeat_contact_figures(df, by).select(*by, "repeat_contacts")
-    merged = merge_rows([base, quant, repeat], by)
+                            by=by, where=positive_close(), mean="mean_close_hours").drop("n")
+    merged = merge_rows([counts, quant], by)
     return merged.select(
         *by,
         F.coalesce("total", F.lit(0)).alias("total"),
@@ -77,11 +80,9 @@ def kpis_by_export_month(df: DataFrame) -> DataFrame:
 
 def close_time_stats(df: DataFrame) -> DataFrame:
     """Count, mean, median and P90 of close hours above zero (exact)."""
-    base = df.agg(F.count_if(positive_close()).alias("n_valid"),
-                  F.avg(F.when(positive_close(), F.col("close_hours"))).alias("mean_hours"))
-    quant = exact_quantiles(df, "close_hours", [0.5, 0.9], ["median_hours", "p90_hours"],
-                            where=positive_close()).drop("n")
-    return merge_rows([base, quant]).select("n_valid", "mean_hours", "median_hours", "p90_hours")
+    found = merge_rows([exact_quantiles(df, "close_hours", [0.5, 0.9], ["median_hours", "p90_hours"],
+                                        where=positive_close(), mean="mean_hours")])
+    return found.select(F.coalesce("n", F.lit(0)).alias("n_valid"), "mean_hours", "median_hours", "p90_hours")
 
 
 def close_time_stats_approx(df: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -69,18 +69,18 @@ def top_group(groups: DataFrame) -> DataFrame:
 
 
 def recurrence_summary(df: DataFrame) -> DataFrame:
-    """Distinct raw contacts, repeat groups and the top repeat contact."""
-    distinct = contact_counts(df).agg(F.count(F.lit(1)).alias("distinct_contacts"))
-    groups = contact_groups(df)
-    figures = groups.agg(F.count_if(F.col("tickets") > 1).alias("repeat_groups"))
-    top = top_group(groups).select(F.col("contact_name").alias("top_name"),
-                                   F.col("segment").alias("top_segment"),
-                                   F.col("tickets").alias("top_tickets"))
-    merged = merge_rows([distinct, figures, top])
-    return merged.select(F.coalesce("distinct_contacts", F.lit(0)).alias("distinct_contacts"),
-                         F.coalesce("repeat_groups", F.lit(0)).alias("repeat_groups"),
-                         "top_name", "top_segment",
-                         "top_tickets")
+    """Distinct raw contacts, repeat groups and the top repeat contact.
+
+    Each raw contact belongs to one group, so one pass counts per contact,
+    then per group, then overall.
+    """
+    contacts = df.groupBy("contact", *GROUP).agg(F.count(F.lit(1)).alias("n"))
+    groups = contacts.groupBy(*GROUP).agg(F.sum("n").alias("tickets"), F.count("contact").alias("texts"))
+    best = F.min_by(F.struct("contact_name", "segment", "tickets"), _sort_key())
+    found = groups.agg(F.coalesce(F.sum("texts"), F.lit(0)).alias("distinct_contacts"),
+                       F.count_if(F.col("tickets") > 1).alias("repeat_groups"), best.alias("top"))
+    return found.select("distinct_contacts", "repeat_groups", F.col("top.contact_name").alias("top_name"),
+                        F.col("top.segment").alias("top_segment"), F.col("top.tickets").alias("top_tickets"))
 
 
 def pareto_top_contacts(df: DataFrame, k: int = DEFAULT_THRESHOLDS.pareto_top_n) -> DataFrame:

@@ -61,11 +61,12 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
                     names: Sequence[str], by: Sequence[str] = (),
-                    where: Column | None = None) -> DataFrame:
+                    where: Column | None = None, mean: str | None = None) -> DataFrame:
     """Exact quantiles of ``value`` per group, with linear interpolation.
 
     Returns one row per group that has at least one non-null value: the ``by``
-    columns, ``n`` (values counted) and one column per name in ``names``.
+    columns, ``n`` (values counted), one column per name in ``names`` and the
+    average under the name ``mean``, if given.  The rows are read once.
     ``by`` should be a reporting key (month, segment); the per-slice position
     table holds at most one row per (slice, group).
     """
@@ -85,18 +86,19 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     sliced = sliced.withColumn("_before", F.coalesce(F.sum("_w").over(within), F.lit(0)))
 
     group_w = Window.partitionBy(*keys)
-    slices = sliced.groupBy(*part_keys).agg(F.sum("_w").alias("_pw"))
+    slices = sliced.groupBy(*part_keys).agg(F.sum("_w").alias("_pw"), F.sum(F.col("_v") * F.col("_w")).alias("_ps"))
     slices = (slices
               .withColumn("_off", F.coalesce(F.sum("_pw").over(
                   group_w.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-              .withColumn("n", F.sum("_pw").over(group_w)))
+              .withColumn("n", F.sum("_pw").over(group_w))
+              .withColumn("_sum", F.sum("_ps").over(group_w)))
     targets = {}
     for i, p in enumerate(probs):
         pos = (F.col("n") - 1).cast("double") * F.lit(float(p))
         targets[f"_pos{i}"] = pos
         targets[f"_lo{i}"] = F.floor(pos)
         targets[f"_hi{i}"] = F.ceil(pos)
-    slices = slices.withColumns(targets).drop("_pw")
+    slices = slices.withColumns(targets).drop("_pw", "_ps")
 
     located = sliced.join(slices, part_keys).withColumn("_start", F.col("_off") + F.col("_before"))
     hits = []
@@ -109,7 +111,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
         cond = cond | h
     located = located.where(cond)
 
-    aggs = [F.max("n").alias("n")]
+    aggs = [F.max("n").alias("n"), F.max("_sum").alias("_sum")]
     for i in range(len(probs)):
         for side in ("lo", "hi"):
             r = F.col(f"_{side}{i}")
@@ -123,6 +125,8 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
         lo, hi = F.col(f"_vlo{i}"), F.col(f"_vhi{i}")
         frac = F.col(f"_pos{i}") - F.col(f"_lo{i}")
         out.append(F.when(frac == 0, lo).otherwise(lo + frac * (hi - lo)).alias(name))
+    if mean:
+        out.append((F.col("_sum") / F.col("n")).alias(mean))
     return found.select(*out)
 
 
