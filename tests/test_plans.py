@@ -21,3 +21,10 @@ def test_headline_scan_is_pruned(spark):
     df = ticket_reports.headline_kpis(spark, data_dir("sf0.001"))
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "description" not in text and "subject" not in text
+
+
+@pytest.mark.parametrize("name,scans", [("recurrence_summary", 1), ("close_time_stats", 0), ("headline_kpis", 1)])
+def test_reports_read_the_tickets_once_besides_their_quantiles(spark, name, scans):
+    """Quantiles read the rows while the query is built, so that scan isn't in the plan."""
+    plan = getattr(ticket_reports, name)(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == scans
