@@ -99,6 +99,14 @@ def test_components_of_a_chain_and_a_star(spark):
     assert got == {**{i: 0 for i in range(1, 51)}, **{i: 100 for i in range(101, 130)}, 201: 200}
 
 
+def test_components_with_hubs(spark):
+    """Hubs at either end of the ids, beside many small components."""
+    links = [(0, i) for i in range(1, 3000)] + [(9999, i) for i in range(5000, 8000)] + [(i, i + 1) for i in range(20000, 26000, 2)]
+    got = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert got == {**{i: 0 for i in range(1, 3000)}, **{i: 5000 for i in [*range(5001, 8000), 9999]},
+                   **{i + 1: i for i in range(20000, 26000, 2)}}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert ngram_groups(none).count() == 0
