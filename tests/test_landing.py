@@ -173,6 +173,22 @@ def test_snapshots_rewrite_only_touched_blocks(spark, scratch):
     assert last["0"] != first["0"] and last["2"] != first["2"]
 
 
+def test_snapshot_blocks_hold_few_files(spark, scratch, monkeypatch):
+    import glob
+    monkeypatch.setattr(snapshots, "FILES_PER_BLOCK", 1)
+    exports = export_rows(spark, [(i, "e1", 1, "a") for i in range(40)])
+    state = os.path.join(scratch, "few")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        assert snapshots.upsert_exports(spark, exports, state, block_size=20).count() == 40
+    finally:
+        spark.conf.set(setting, before)
+    for block in ("0", "1"):
+        assert len(glob.glob(f"{state}/versions/*/block={block}/*.parquet")) == 1
+
+
 def test_very_long_cells(spark, scratch):
     long_text = "x" * 300_000
     content = f'Ticket ID,Resolución,Descripción del ticket\n1,Duplicado,"{long_text}"\n'.encode("utf-8")
