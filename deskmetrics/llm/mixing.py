@@ -7,10 +7,15 @@ probabilities along directions that leave both the number of documents and
 the number of words unchanged, until all but two per block are 0 or 1; the
 leftovers of many blocks meet in later rounds, and a last pair is settled by
 giving up the word balance first and the document balance second.
+
+Documents that are long against their source's target are settled before all
+others, the longest first.  What they take too much or too little is made up
+for by the shorter ones, so a source misses its target by short documents only.
 """
 
 from __future__ import annotations
 
+import math
 import random
 import zlib
 
@@ -23,7 +28,10 @@ from deskmetrics.session import require_checkpoint_dir
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (3.0, 1.0, 2.0)
 BLOCK_ROWS = 4096
+LONG_PART = 1024            # a document over this part of its source's target is long
+MOST_LONG = 2 ** 18         # long documents of a source, at most
 EPSILON = 1e-9
+SETTLED = "source_no int, id string, row_hash long, size long, whole int, p double"
 
 
 def source_targets(sizes: dict, weights: dict, total: float, most: float) -> dict:
@@ -76,11 +84,39 @@ def _move(p: list[float], active: list[int], along: list[float], rng: random.Ran
     active[:] = [k for k in active if 0 < p[k] < 1]
 
 
+def settle_long(sizes: list[int], target: float, total: int, most: float, rng: random.Random) -> list[int]:
+    """Copies of a source's long documents; ``sizes`` fall.
+
+    ``target`` and ``total`` are the words wanted and held by the whole source.
+    Documents within a factor of two are settled together, at the rate that
+    the source still needs.  Where chance would leave the shorter documents a
+    target they can't meet, single documents are taken once more or less.
+    """
+    copies: list[int] = []
+    while len(copies) < len(sizes):
+        at = len(copies)
+        part = [s for s in sizes[at:] if 2 * s > sizes[at]]
+        rate = min(max(target / total, 0.0), most)
+        total -= sum(part)
+        chances = settle_probabilities([rate % 1] * len(part), part, rng, True)
+        taken = [int(rate) + int(p) for p in chances]
+        target -= sum(c * s for c, s in zip(taken, part))
+        missed = lambda left: max(-left, left - most * total, 0.0)
+        while missed(target) > EPSILON * (1 + most * total):
+            step = -1 if target < 0 else 1
+            best = min((k for k, c in enumerate(taken) if 0 <= c + step <= math.ceil(most)),
+                       key=lambda k: missed(target - step * part[k]), default=None)
+            if best is None or missed(target - step * part[best]) >= missed(target):
+                break
+            taken[best] += step
+            target -= step * part[best]
+        copies += taken
+    return copies
+
+
 def _balanced_rounds(docs: DataFrame, rows_of: dict, seed: int, block_rows: int) -> DataFrame:
     """Settle ``p`` of every row; columns source_no, id, size, p."""
     spark = docs.sparkSession
-    schema = "source_no int, id string, row_hash long, size long, whole int, p double"
-
     def settle(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["row_hash", "id"], kind="stable", na_position="first")
         rng = random.Random(zlib.crc32(":".join(str(pdf[c].iloc[0]) for c in ("turn", "source_no", "block")).encode()) + seed)
@@ -94,7 +130,7 @@ def _balanced_rounds(docs: DataFrame, rows_of: dict, seed: int, block_rows: int)
 
         out = (todo.join(F.broadcast(table), "source_no").withColumn("turn", F.lit(turn))
                .withColumn("block", F.pmod(F.xxhash64("row_hash", "turn"), F.col("blocks")).cast("int"))
-               .groupBy("source_no", "block").applyInPandas(settle, schema).checkpoint())
+               .groupBy("source_no", "block").applyInPandas(settle, SETTLED).checkpoint())
         open_ = (F.col("p") > 0) & (F.col("p") < 1)
         settled = out.where(~open_)
         done = settled if done is None else done.unionByName(settled)
@@ -121,6 +157,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     sized = docs.select(
         F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"),
         F.regexp_count(F.coalesce(F.col(text_col), F.lit("")), F.lit(WORD)).cast("long").alias("size"),
+        F.xxhash64(id_col, F.lit(seed)).alias("row_hash"),
     ).checkpoint()
     totals = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n")).collect()
     names = sorted((r["source"] for r in totals), key=lambda s: (s is None, s or ""))
@@ -128,16 +165,32 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     count_of = {r["source"]: r["n"] for r in totals}
     target = source_targets(size_of, {s: weights[i % len(weights)] for i, s in enumerate(names)},
                             total_share * sum(size_of.values()), most)
-    plan = [(i, s, size_of[s], float(target[s]), target[s] / size_of[s] if size_of[s] else 0.0)
-            for i, s in enumerate(names)]
-    sources = docs.sparkSession.createDataFrame(
-        plan, "source_no int, source string, source_size long, target double, rate double")
-    rated = (sized.join(F.broadcast(sources.select("source_no", F.col("source").alias("_s"), "rate")),
-                        F.col("source").eqNullSafe(F.col("_s")))
-             .select("source_no", F.col("id").cast("string").alias("id"),
-                     F.xxhash64("id", F.lit(seed)).alias("row_hash"), "size",
-                     F.floor("rate").cast("int").alias("whole"), (F.col("rate") % 1).alias("p")))
-    settled = _balanced_rounds(rated, {i: count_of[s] for i, s in enumerate(names)}, seed, block_rows)
+    spark = docs.sparkSession
+    plan = [(i, s, size_of[s], float(target[s])) for i, s in enumerate(names)]
+    sources = spark.createDataFrame(plan, "source_no int, source string, source_size long, target double")
+    is_long = F.col("size") > F.greatest(F.col("target") / LONG_PART, F.col("source_size") / MOST_LONG)
+    numbered = (sized.join(F.broadcast(sources.withColumnRenamed("source", "_s")), F.col("source").eqNullSafe(F.col("_s")))
+                .select("source_no", F.col("id").cast("string").alias("id"), "row_hash", "size", "source_size", "target",
+                        is_long.alias("long")))
+
+    def settle(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["size", "row_hash", "id"], ascending=False, kind="stable")
+        first = pdf.iloc[0]
+        rng = random.Random(zlib.crc32(f"long:{first.source_no}".encode()) + seed)
+        pdf["whole"] = settle_long(pdf["size"].tolist(), float(first.target), int(first.source_size), most, rng)
+        return pdf.assign(p=0.0)[["source_no", "id", "row_hash", "size", "whole", "p"]]
+
+    long_docs = numbered.where("long").groupBy("source_no").applyInPandas(settle, SETTLED).checkpoint()
+    gone = {r["source_no"]: r for r in long_docs.groupBy("source_no").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"), F.sum(F.col("whole") * F.col("size")).alias("taken")).collect()}
+    rates, rows_of = [], {}
+    for i, s, size, wanted in plan:
+        n, words, taken = (gone[i][c] for c in ("n", "size", "taken")) if i in gone else (0, 0, 0)
+        rates.append((i, min(max((wanted - taken) / (size - words), 0.0), most) if size > words else 0.0))
+        rows_of[i] = count_of[s] - n
+    rated = (numbered.where("not long").join(F.broadcast(spark.createDataFrame(rates, "source_no int, rate double")), "source_no")
+             .select("source_no", "id", "row_hash", "size", F.floor("rate").cast("int").alias("whole"), (F.col("rate") % 1).alias("p")))
+    settled = long_docs.unionByName(_balanced_rounds(rated, rows_of, seed, block_rows))
     copies = F.col("whole") + F.col("p").cast("int")
     return (settled.join(F.broadcast(sources), "source_no")
             .select(F.col("id").cast(docs.schema[id_col].dataType).alias(id_col), "source", "size", "source_size",
