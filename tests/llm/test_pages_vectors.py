@@ -33,6 +33,23 @@ def test_broken_pages_give_some_text(page):
     assert inside == [] and all(isinstance(t, str) for t in outside)
 
 
+@pytest.mark.parametrize("page, want", [
+    ('<div class="content no-sidebar"><article>Body</article></div>', "Body"),
+    ('<div class="sidebar-right"><nav>Menu</nav><article>Body</article><div class="sidebar">Links</div></div>', "Body"),
+    ('<main><h1>Title</h1><div class="sidebar-right"><article>Body</article></div></main>', "Title Body"),
+    ('<main><div class="banner-page">Body of the page</div></main>', "Body of the page"),
+    ('<article>Body</article><div class="related"><article>Teaser</article></div>', "Body"),
+    ('<article><div class="has-header">Body</div><div class="comments"><article>Nice</article></div></article>', "Body")])
+def test_layout_names_keep_the_article(page, want):
+    assert " ".join(page_blocks(page)[0]) == want
+
+
+def test_names_on_pages_without_an_article():
+    assert page_blocks('<div class="header-fixed"><p>Text of the page</p><div class="sidebar">Menu</div></div>') == ([], ["Text of the page"])
+    post = '<div id="post">A text of some length</div><div id="comments"><article>Nice</article></div>'
+    assert page_blocks(post) == ([], ["A text of some length"])
+
+
 def test_shared_runs_equal_brute_force():
     rng = random.Random(3)
     run = [f"c{i}" for i in range(12)]
