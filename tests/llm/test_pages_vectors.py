@@ -3,6 +3,7 @@
 import math
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from corpus import by_id
 from pyspark.sql import functions as F
 
 from deskmetrics.llm import queries
-from deskmetrics.llm.html_text import extract_text, page_blocks, shared_tokens, unique_text
+from deskmetrics.llm.html_text import extract_text, page_blocks, run_hashes, token_levels
 from deskmetrics.llm.vector_search import cover_tree, search_block, top_inner_products
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head>
@@ -54,8 +55,11 @@ def test_shared_runs_equal_brute_force():
     rng = random.Random(3)
     run = [f"c{i}" for i in range(12)]
     pages = [[rng.choice("abcdefgh") for _ in range(rng.randrange(40))] + (run if k % 2 else []) for k in range(9)] + [[]]
-    got = shared_tokens(pages, 4, 3)
-    for page, hit in zip(pages, got):
+    runs = [run_hashes(" ".join(p), 4) for p in pages]
+    counts = Counter(r for p in runs for r in set(p.tolist()))
+    for page, own in zip(pages, runs):
+        hit = token_levels(np.array([counts[r] >= 3 for r in own.tolist()], int), 4)[:len(page)] > 0
+        hit = np.concatenate([hit, np.zeros(len(page) - len(hit), bool)])
         want = [False] * len(page)
         for i in range(len(page) - 3):
             if sum(any(q[j:j + 4] == page[i:i + 4] for j in range(len(q))) for q in pages) >= 3:
@@ -63,11 +67,29 @@ def test_shared_runs_equal_brute_force():
         assert hit.tolist() == want
 
 
-def test_boilerplate_goes_and_copies_stay():
-    notice = "we use some small files to make this site work well for you"
-    own = [[f"page {i} tells its very own story number {i}", notice] for i in range(4)]
-    assert unique_text(own) == [p[0] for p in own]
-    assert unique_text([[notice]] * 4) == [notice] * 4
+def texts_of(spark, pages):
+    """Texts of pages given as blocks, all on one host."""
+    rows = [(i, f"http://a.example/{i}", "".join(f"<p>{b}</p>" for b in p)) for i, p in enumerate(pages)]
+    got = by_id(extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")), "page_id")
+    return [got[i].text for i in range(len(pages))]
+
+
+NOTICE = "we use some small files to make this site work well for you"
+
+
+def own_words(i, n):
+    return " ".join(f"w{i}x{k}" for k in range(n))
+
+
+def test_boilerplate_goes_and_copies_stay(spark):
+    own = [[f"page {i} tells its very own story number {i}", NOTICE] for i in range(4)]
+    assert texts_of(spark, own) == [p[0] for p in own]
+    assert texts_of(spark, [[NOTICE]] * 4) == [NOTICE] * 4
+
+
+def test_a_notice_on_few_pages_of_a_large_host_goes(spark):
+    pages = [[own_words(i, 20), *([NOTICE] if i % 400 == 0 else [])] for i in range(4000)]
+    assert texts_of(spark, pages) == [p[0] for p in pages]
 
 
 def test_odd_pages(spark):
