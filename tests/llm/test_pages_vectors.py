@@ -87,6 +87,13 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert texts_of(spark, [[NOTICE]] * 4) == [NOTICE] * 4
 
 
+def test_near_copies_stay_and_lose_only_the_notice(spark):
+    article = own_words("a", 120).split(" ")
+    copies = [[f"date{i}", " ".join([*article[:9 * i], f"edit{i}", *article[9 * i:]])] for i in range(5)]
+    pages = [[*p, NOTICE] for p in copies + [[own_words(i, 60)] for i in range(30)]]
+    assert texts_of(spark, pages) == [" ".join(p[:-1]) for p in pages]
+
+
 def test_a_notice_on_few_pages_of_a_large_host_goes(spark):
     pages = [[own_words(i, 20), *([NOTICE] if i % 400 == 0 else [])] for i in range(4000)]
     assert texts_of(spark, pages) == [p[0] for p in pages]
