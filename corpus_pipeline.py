@@ -16,6 +16,7 @@ from deskmetrics.llm.mixing import repeat_to_mix
 from deskmetrics.llm.ngram_join import drop_near_duplicates
 from deskmetrics.llm.packing import cut_documents, pack_pieces
 from deskmetrics.llm.quality import score_quality, train
+from deskmetrics.llm.row_keys import ROW, with_row_keys
 from deskmetrics.session import job_dir
 from deskmetrics.sources.tables import read_table
 
@@ -26,8 +27,9 @@ SEQUENCE_TOKENS = 1024
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     model = train(docs, read_table(spark, data_dir, "labels"))
-    rejected = score_quality(docs, model).where("predicted = 0").select(F.col("doc_id").alias("_rejected"))
-    return docs.join(rejected, F.col("doc_id") == F.col("_rejected"), "left_anti")
+    keyed = with_row_keys(docs)
+    rejected = score_quality(keyed, model, id_col=ROW).where("predicted = 0").select(ROW)
+    return keyed.join(rejected, ROW, "left_anti").select(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

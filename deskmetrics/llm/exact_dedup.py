@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from deskmetrics.llm.row_keys import ROW, with_row_keys
 from deskmetrics.session import require_checkpoint_dir
 
 HEAVY_ITEMS = 1024          # digests settled by broadcast
@@ -60,6 +61,12 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose id stays, with all their columns."""
-    dropped = exact_duplicates(docs, id_col, text_col).where(~F.col("kept")).select(F.col(id_col).alias("_dropped"))
-    return docs.join(dropped, docs[id_col].eqNullSafe(dropped["_dropped"]), "left_anti")
+    """One row of ``docs`` per text, with all its columns: that of the largest id.
+
+    Rows are told apart by a key of their own, so ids can be null or repeated.
+    """
+    keyed = with_row_keys(docs)
+    key = F.struct(F.col(id_col).alias("id"), F.col(ROW).alias("row"))
+    dropped = (exact_duplicates(keyed.select(key.alias("key"), F.col(text_col).alias("text")), "key", "text")
+               .where(~F.col("kept")).select(F.col("key.row").alias(ROW)))
+    return keyed.join(dropped, ROW, "left_anti").select(*docs.columns)

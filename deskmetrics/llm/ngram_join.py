@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from deskmetrics.llm.components import connected_components
 from deskmetrics.llm.piece_cache import mixed, segments, span_hashes
+from deskmetrics.llm.row_keys import ROW, with_row_keys
 from deskmetrics.llm.text_batches import map_texts
 from deskmetrics.session import require_checkpoint_dir
 
@@ -231,7 +232,14 @@ def ngram_groups(docs: DataFrame, n: int = 5, threshold: int = 80, id_col: str =
 
 def drop_near_duplicates(docs: DataFrame, n: int = 5, threshold: int = 80, id_col: str = "doc_id",
                          text_col: str = "text") -> DataFrame:
-    """``docs`` with only the first document of each group of similar ones."""
-    extra = (ngram_groups(docs, n, threshold, id_col, text_col).where(F.col("component_id") != F.col(id_col))
-             .select(F.col(id_col).alias("_extra")))
-    return docs.join(extra, F.col(id_col) == F.col("_extra"), "left_anti")
+    """``docs`` with only the first document of each group of similar ones.
+
+    That is the one with the smallest id, null last.  Rows are told apart by a
+    key of their own, so ids can be null or repeated.
+    """
+    keyed = with_row_keys(docs)
+    order = F.struct(F.col(id_col).isNull().alias("none"), F.col(id_col).alias("id"), F.col(ROW).alias("row"))
+    first = (ngram_groups(keyed, n, threshold, ROW, text_col).select(ROW, "component_id")
+             .join(keyed.select(ROW, order.alias("order")), ROW)
+             .groupBy("component_id").agg(F.min("order").alias("first")).select(F.col("first.row").alias(ROW)))
+    return keyed.join(first, ROW, "left_semi").select(*docs.columns)

@@ -126,3 +126,11 @@ def test_exact_groups(spark, heavy_items):
 def test_exact_duplicates_leave_whole_rows(spark):
     docs = documents(spark, ["a", "b", "a", None, ""])
     assert sorted(map(tuple, drop_exact_duplicates(docs).collect())) == [tuple(r) for r in docs.collect() if r.doc_id in (1, 2, 4)]
+
+
+@pytest.mark.parametrize("drop", [drop_exact_duplicates, drop_near_duplicates])
+def test_null_and_repeated_ids_keep_one_row_of_each_text(spark, drop):
+    rows = [(None, "x y"), (7, "x y"), (None, "a text of its own"), (5, "whole row"), (5, "whole row"), (5, "another text"),
+            (None, "no id"), (None, "no id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(str, map(tuple, drop(docs).collect()))) == sorted(map(str, [rows[i] for i in (1, 2, 3, 5, 6)]))
