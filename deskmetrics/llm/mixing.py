@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskmetrics.llm.row_keys import ROW, with_row_keys
 from deskmetrics.session import require_checkpoint_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -31,7 +32,7 @@ BLOCK_ROWS = 4096
 LONG_PART = 1024            # a document over this part of its source's target is long
 MOST_LONG = 2 ** 18         # long documents of a source, at most
 EPSILON = 1e-9
-SETTLED = "source_no int, id string, row_hash long, size long, whole int, p double"
+SETTLED = "source_no int, id string, row long, row_hash long, size long, whole int, p double"
 
 
 def source_targets(sizes: dict, weights: dict, total: float, most: float) -> dict:
@@ -118,10 +119,10 @@ def _balanced_rounds(docs: DataFrame, rows_of: dict, seed: int, block_rows: int)
     """Settle ``p`` of every row; columns source_no, id, size, p."""
     spark = docs.sparkSession
     def settle(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["row_hash", "id"], kind="stable", na_position="first")
+        pdf = pdf.sort_values(["row_hash", "id", "size"], kind="stable", na_position="first")
         rng = random.Random(zlib.crc32(":".join(str(pdf[c].iloc[0]) for c in ("turn", "source_no", "block")).encode()) + seed)
         pdf["p"] = settle_probabilities(pdf.p.tolist(), pdf["size"].tolist(), rng, pdf.blocks.iloc[0] == 1)
-        return pdf[["source_no", "id", "row_hash", "size", "whole", "p"]]
+        return pdf[["source_no", "id", "row", "row_hash", "size", "whole", "p"]]
 
     done, todo, left, turn = None, docs, dict(rows_of), 0
     while True:
@@ -142,22 +143,23 @@ def _balanced_rounds(docs: DataFrame, rows_of: dict, seed: int, block_rows: int)
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                 weights: tuple = WEIGHTS, total_share: float = 1.5, most: float = 2.0, seed: int = 7,
-                block_rows: int = BLOCK_ROWS) -> DataFrame:
+                block_rows: int = BLOCK_ROWS, row_col: str | None = None) -> DataFrame:
     """How often the mix takes each document.
 
     Size is the number of words.  Sources in code-point order, null last,
     take ``weights`` in turn; together they get ``total_share`` times the
     corpus, none more than ``most`` times its own size.  Returns one row per
     input row: id, ``source``, ``size``, ``source_size``, ``target`` (of the
-    source), ``copies`` and ``taken`` (copies times size).  A null text has
-    size 0; an empty table gives an empty result; reruns agree.  The one
+    source), ``copies`` and ``taken`` (copies times size), and ``row_col``, a
+    number per row, where that is given.  A null text has size 0; an empty table gives an empty result; reruns agree.  The one
     thing gathered on the driver is a row per source.
     """
     require_checkpoint_dir(docs.sparkSession)
     sized = docs.select(
         F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"),
         F.regexp_count(F.coalesce(F.col(text_col), F.lit("")), F.lit(WORD)).cast("long").alias("size"),
-        F.xxhash64(id_col, F.lit(seed)).alias("row_hash"),
+        F.xxhash64(id_col, text_col, F.lit(seed)).alias("row_hash"),
+        (F.col(row_col) if row_col else F.lit(0)).cast("long").alias("row"),
     ).checkpoint()
     totals = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n")).collect()
     names = sorted((r["source"] for r in totals), key=lambda s: (s is None, s or ""))
@@ -170,7 +172,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     sources = spark.createDataFrame(plan, "source_no int, source string, source_size long, target double")
     is_long = F.col("size") > F.greatest(F.col("target") / LONG_PART, F.col("source_size") / MOST_LONG)
     numbered = (sized.join(F.broadcast(sources.withColumnRenamed("source", "_s")), F.col("source").eqNullSafe(F.col("_s")))
-                .select("source_no", F.col("id").cast("string").alias("id"), "row_hash", "size", "source_size", "target",
+                .select("source_no", F.col("id").cast("string").alias("id"), "row", "row_hash", "size", "source_size", "target",
                         is_long.alias("long")))
 
     def settle(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -178,7 +180,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         first = pdf.iloc[0]
         rng = random.Random(zlib.crc32(f"long:{first.source_no}".encode()) + seed)
         pdf["whole"] = settle_long(pdf["size"].tolist(), float(first.target), int(first.source_size), most, rng)
-        return pdf.assign(p=0.0)[["source_no", "id", "row_hash", "size", "whole", "p"]]
+        return pdf.assign(p=0.0)[["source_no", "id", "row", "row_hash", "size", "whole", "p"]]
 
     long_docs = numbered.where("long").groupBy("source_no").applyInPandas(settle, SETTLED).checkpoint()
     gone = {r["source_no"]: r for r in long_docs.groupBy("source_no").agg(
@@ -189,18 +191,19 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         rates.append((i, min(max((wanted - taken) / (size - words), 0.0), most) if size > words else 0.0))
         rows_of[i] = count_of[s] - n
     rated = (numbered.where("not long").join(F.broadcast(spark.createDataFrame(rates, "source_no int, rate double")), "source_no")
-             .select("source_no", "id", "row_hash", "size", F.floor("rate").cast("int").alias("whole"), (F.col("rate") % 1).alias("p")))
+             .select("source_no", "id", "row", "row_hash", "size", F.floor("rate").cast("int").alias("whole"), (F.col("rate") % 1).alias("p")))
     settled = long_docs.unionByName(_balanced_rounds(rated, rows_of, seed, block_rows))
     copies = F.col("whole") + F.col("p").cast("int")
     return (settled.join(F.broadcast(sources), "source_no")
             .select(F.col("id").cast(docs.schema[id_col].dataType).alias(id_col), "source", "size", "source_size",
-                    "target", copies.alias("copies"), (copies * F.col("size")).alias("taken")))
+                    "target", copies.alias("copies"), (copies * F.col("size")).alias("taken"),
+                    *([F.col("row").alias(row_col)] if row_col else [])))
 
 
 def repeat_to_mix(docs: DataFrame, id_col: str = "doc_id", **settings) -> DataFrame:
-    """``docs`` with each row as often as the mix takes it; repeats are equal rows."""
-    taken = mix_sources(docs, id_col, **settings).where("copies > 0").select(
-        F.col(id_col).alias("_id"), F.col("copies").alias("_copies"))
-    joined = docs.join(taken, docs[id_col].eqNullSafe(taken["_id"]))
-    return (joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(*[docs[c] for c in docs.columns]))
+    """``docs`` with each row as often as the mix takes it; repeats are equal
+    rows.  Ids can be null or repeated."""
+    keyed = with_row_keys(docs)
+    taken = mix_sources(keyed, id_col, row_col=ROW, **settings).where("copies > 0").select(ROW, F.col("copies").alias("_copies"))
+    return (keyed.join(taken, ROW).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+            .select(*docs.columns))
