@@ -48,14 +48,14 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pieces of documents and their place in sequences of 1024 tokens.
+    """Pieces of documents with their token ids and place in sequences of 1024 tokens.
 
     Repeats of a document are packed as documents of their own.
     """
     numbered = docs.withColumn("copy", F.monotonically_increasing_id())
     pieces = cut_documents(numbered, default_tokenizer("byte_bpe_50k.json"), END_ID, SEQUENCE_TOKENS,
                            id_col="copy", keep=("doc_id",))
-    return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS, id_col="copy")
+    return pack_pieces(pieces, SEQUENCE_TOKENS, id_col="copy")
 
 
 STAGES = [

@@ -142,3 +142,14 @@ def test_query_checksums(spark):
         ids = np.array([*ids, 2], "<u4")
         assert tuple(got[i])[1:] == (at, len(ids), zlib.crc32(ids.tobytes()))
         at += len(ids)
+
+
+def test_packed_corpus_holds_its_tokens(spark):
+    import corpus_pipeline
+    docs = documents(spark, ["one two three", "four five", "word " * 3000])
+    encode = bpe_encoder(default_tokenizer("byte_bpe_50k.json"))
+    want = {r.doc_id: [*next(iter(encode([r.text]))).tolist(), corpus_pipeline.END_ID] for r in docs.collect()}
+    got = {}
+    for r in corpus_pipeline.pack(spark, docs, "").orderBy("doc_id", "piece").collect():
+        got.setdefault(r.doc_id, []).extend(np.frombuffer(r.ids, "<u4").tolist())
+    assert got == want
