@@ -12,7 +12,9 @@ from deskmetrics.llm.mixing import mix_sources
 from deskmetrics.llm.ngram_join import ngram_groups
 from deskmetrics.llm.packing import cut_documents, pack_pieces
 from deskmetrics.llm.quality import score_quality, train
+from deskmetrics.llm.repeated_spans import remove_repeats
 from deskmetrics.llm.secrets import BASE_PATTERNS, find_secrets
+from deskmetrics.llm.source_terms import source_divergence
 from deskmetrics.llm.token_counts import count_tokens
 from deskmetrics.llm.token_files import read_token_files, write_token_files
 from deskmetrics.llm.vector_search import top_inner_products
@@ -86,3 +88,14 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", *[count(of_kind(k)).alias(f"n_{k}") for k in kinds],
         F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"),
         count(lambda s: s["live"]).alias("n_live"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of 100 bytes that stand earlier in the corpus."""
+    return remove_repeats(read_table(spark, data_dir, "documents"), 100).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which."""
+    return source_divergence(read_table(spark, data_dir, "documents"))
