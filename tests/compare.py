@@ -8,7 +8,8 @@ import math
 import duckdb
 
 TABLES = ("ticket_export", "telemetry_report", "check_log", "crm_stages", "crm_owners",
-          "crm_assoc_batches", "crm_contacts", "crm_ticket_pages", "export_files")
+          "crm_assoc_batches", "crm_contacts", "crm_ticket_pages", "export_files", "file_deliveries",
+          "workbook_files", "documents")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
