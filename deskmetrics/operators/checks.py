@@ -29,13 +29,18 @@ def load_checks(raw: DataFrame) -> DataFrame:
         _iso_date(text("followed_up_on")).alias("followed_up_on"), text("followup_result").alias("followup_result"))
 
 
-def _effectiveness_aggs():
+def bad_and_improved() -> tuple[Column, Column]:
+    """Whether a check was bad at first, and whether it was good at the follow-up then."""
     bad = F.coalesce(lower_strip("initial_result") == CHECK_BAD_PHRASE, F.lit(False))
-    good_after = F.coalesce(lower_strip("followup_result").startswith(CHECK_GOOD_PREFIX), F.lit(False))
+    return bad, bad & F.coalesce(lower_strip("followup_result").startswith(CHECK_GOOD_PREFIX), F.lit(False))
+
+
+def _effectiveness_aggs():
+    bad, improved = bad_and_improved()
     return [F.count(F.lit(1)).alias("rows"),
             F.count_if(F.coalesce(F.col("check_state").contains(CHECK_DONE_PHRASE), F.lit(False))).alias("done"),
             F.count_if(bad).alias("bad"),
-            F.count_if(bad & good_after).alias("improved")]
+            F.count_if(improved).alias("improved")]
 
 
 def check_effectiveness(checks: DataFrame) -> DataFrame:

@@ -70,3 +70,39 @@ def read_csv(spark, path: str, columns) -> DataFrame:
     """Read a folder written by ``write_csv``, every column as text."""
     schema = ", ".join(f"`{c}` string" for c in columns)
     return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+
+
+def file_profile(spark, path: str, text_columns) -> DataFrame:
+    """What a folder written by ``write_csv`` holds, told by reading it back.
+
+    One row per column: its ``position`` and ``column_name`` from the header, the
+    ``records``, how many values are ``filled``, and for ``text_columns`` the
+    ``characters`` of all values together.
+    """
+    found = spark.read.options(**CSV_OPTIONS).csv(path)
+    names = found.columns
+    found = found.toDF(*[f"c{i}" for i in range(len(names))])
+    totals = found.agg(F.count(F.lit(1)).alias("records"), *[
+        F.struct(F.count_if(F.length(c) > 0).alias("filled"), F.coalesce(F.sum(F.length(c)), F.lit(0)).alias("characters")).alias(c)
+        for c in found.columns])
+    rows = F.array(*[F.struct(
+        F.lit(i + 1).alias("position"), F.lit(name).alias("column_name"), F.col("records").alias("records"),
+        F.col(f"c{i}.filled").alias("filled"),
+        (F.col(f"c{i}.characters") if name in text_columns else F.lit(None)).cast("long").alias("characters"))
+        for i, name in enumerate(names)])
+    return totals.select(F.inline(rows))
+
+
+def write_downloads(downloads: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    """Write each table as CSV to a folder of its name under ``out_dir`` and return
+    the profile of all files as read back."""
+    profiles = []
+    for name, table in downloads.items():
+        write_csv(table, f"{out_dir}/{name}")
+        texts = {f.name for f in table.schema.fields if isinstance(f.dataType, StringType)}
+        profile = file_profile(table.sparkSession, f"{out_dir}/{name}", texts)
+        profiles.append(profile.select(F.lit(name).alias("download"), "*"))
+    found = profiles[0]
+    for more in profiles[1:]:
+        found = found.unionByName(more)
+    return found

@@ -90,16 +90,23 @@ def segment_sla_crosstab(df: DataFrame) -> DataFrame:
 
 
 def close_days_histogram(df: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
-    """Tickets by days to close in ``bins`` equal-width bins over [min, max]."""
+    """Tickets by days to close in ``bins`` equal-width bins over [min, max].
+
+    A value on the edge of two bins belongs to the upper one, by the bounds as
+    they are returned.
+    """
     days = df.where(positive_close()).select((F.col("close_hours") / 24.0).alias("d"))
     bounds = days.agg(F.struct(F.min("d").alias("lo"), F.max("d").alias("hi"))).scalar()
     lo, hi = bounds.getField("lo"), bounds.getField("hi")
     width = (hi - lo) / float(bins)
-    raw_bin = F.floor((F.col("d") - lo) / width).cast("int") + 1
-    b = F.when(hi == lo, F.lit(1)).otherwise(F.least(F.greatest(raw_bin, F.lit(1)), F.lit(bins)))
+    lower = lambda b: lo + (b - 1) * width
+    guess = F.least(F.greatest(F.floor((F.col("d") - lo) / width).cast("int") + 1, F.lit(1)), F.lit(bins))
+    # the division can miss the bin by one
+    b = F.when(hi == lo, F.lit(1)).otherwise(F.least(
+        guess + (F.col("d") >= lower(guess + 1)).cast("int") - (F.col("d") < lower(guess)).cast("int"), F.lit(bins)))
     counts = days.select(b.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("tickets"))
     return counts.select(
         F.col("bin").cast("int").alias("bin"),
-        (lo + (F.col("bin") - 1) * width).alias("lower"),
-        (lo + F.col("bin") * width).alias("upper"),
+        lower(F.col("bin")).alias("lower"),
+        lower(F.col("bin") + 1).alias("upper"),
         "tickets")

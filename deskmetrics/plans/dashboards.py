@@ -19,8 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 from deskmetrics.config import DEFAULT_PIPELINE, SEGMENTS
 from deskmetrics.operators import (categories, checks, findings, kpis, recurrence, sla, telemetry,
                                    views, workload)
-from deskmetrics.operators.commit_log import glob_paths
 from deskmetrics.operators.enrich import backfill_ticket_columns, enrich_tickets, unanswered_by
+from deskmetrics.operators.kept_tables import finished_folders
 from deskmetrics.operators.stats import merge_rows
 from deskmetrics.session import job_dir
 from deskmetrics.sources import crm, loaders
@@ -129,11 +129,13 @@ def platform_health_report(spark: SparkSession, data_dir: str, out_dir: str | No
     """Land telemetry and check files, type them, write the health reports;
     returns the one-row headline with check effectiveness.
 
-    A landed file's report month is the month of its modification time.
+    A file reports on the month it was announced for, and one that never was
+    on the month in which it was last modified.
     """
     out = out_dir or job_dir(spark, "platform-health")
     export_files = read_table(spark, data_dir, "export_files")
-    month = export_files.select("file_name", F.date_format("modified_at", "yyyy-MM").alias("report_month"))
+    month = (export_files.join(read_table(spark, data_dir, "file_deliveries"), "file_name", "left")
+             .select("file_name", F.coalesce("report_month", F.date_format("modified_at", "yyyy-MM")).alias("report_month")))
     raw_tel, _ = loaders.load_files(export_files, "telemetry", f"{out}/landed")
     raw_chk, _ = loaders.load_files(export_files, "checks", f"{out}/landed")
     telemetry.load_telemetry(raw_tel.join(month, "file_name", "left")).write.parquet(f"{out}/telemetry")
@@ -161,7 +163,7 @@ def platform_health_report(spark: SparkSession, data_dir: str, out_dir: str | No
 def _refresh(data_dir: str, out: str, pipeline: str):
     def run(_new_pages: DataFrame, batch_id: int) -> None:
         spark = _new_pages.sparkSession
-        if glob_paths(spark, f"{out}/refresh-{batch_id:06d}-*/_DONE"):
+        if finished_folders(spark, f"{out}/refresh-{batch_id:06d}-*/_DONE"):
             return
         # each attempt writes its own folder, so a restart never touches the
         # files of an attempt that stopped half way

@@ -8,6 +8,9 @@ in ``TICKET_ROWS``, and shared by every ticket report.
 
 from __future__ import annotations
 
+from deskmetrics.plans import tracking_sql as tracking
+from deskmetrics.sources.tables import TICKET_EXPORT_COLUMNS
+
 # Unicode white space at either end of a text (RE2 syntax).
 _WS = r"[\s\x{0B}\x{85}\pZ]"
 
@@ -461,6 +464,21 @@ SELECT owner, sla, CAST(on_time AS BIGINT) AS on_time, CAST(overdue AS BIGINT) A
   CAST(CASE WHEN sla = 'close' THEN overdue + late ELSE overdue END AS BIGINT) AS breaches FROM x"""
 
 
+def _downloads() -> str:
+    texts = lambda *names: dict.fromkeys(names, True)
+    numbers = lambda *names: dict.fromkeys(names, False)
+    export = numbers("ticket_id") | texts("export_file") | numbers("exported_at") | texts(*TICKET_EXPORT_COLUMNS[3:])
+    return tracking.downloads_sql({
+        "ranking": (RECURRENCE_RANKING, numbers("rank") | texts("contact_name", "email", "segment") | numbers("tickets")),
+        "specialist_tickets": (SPECIALIST_TICKETS, export | texts("contact_name", "email")),
+        "explorer": (EXPLORER_COLUMNS, numbers("ticket_id") | texts("subject", "segment", "category", "resolution", "priority", "status")
+                     | numbers("closed_ts", "close_days")),
+        "telemetry": (TELEMETRY_FILTER, texts("report_month", "specialist", "kind", "manager") | numbers(
+            "sessions", "incident_sessions", "clean_sessions", "incident_rate", "conn_loss", "call_errors", "audio_video",
+            "reloads", "network", "js_errors")),
+    })
+
+
 def reference_queries() -> dict[str, str]:
     """Query name → reference SQL."""
     out = {
@@ -496,6 +514,12 @@ def reference_queries() -> dict[str, str]:
         "owner_workload": OWNER_WORKLOAD, "open_backlog_age": OPEN_BACKLOG_AGE,
         "first_response_stats": FIRST_RESPONSE_STATS, "sla_compliance_by_month": SLA_COMPLIANCE_BY_MONTH,
         "category_leak_by_month": CATEGORY_LEAK_BY_MONTH, "owner_sla": OWNER_SLA,
+        "contact_identities": TICKET_ROWS.replace("WITH", "WITH RECURSIVE", 1)
+        + tracking.CONTACT_IDENTITIES.format(crm_id=_strip("contact_ids")),
+        "ticket_history": tracking.TICKET_HISTORY, "backlog_flow": TICKET_ROWS + tracking.BACKLOG_FLOW,
+        "recontact_after_close": TICKET_ROWS + tracking.RECONTACT_AFTER_CLOSE.format(resolution=_strip("resolution")),
+        "incident_spikes": TICKET_ROWS + tracking.INCIDENT_SPIKES.format(piece=_strip("piece")),
+        "ticket_quality_audit": TICKET_ROWS + tracking.TICKET_QUALITY_AUDIT, "report_downloads": _downloads(),
     }
     names = ("finding_unanswered", "finding_worst_category", "finding_top_repeater", "finding_specialist_share",
              "finding_priority_unused", "finding_resolution_rate", "finding_p90_close", "finding_backlog",

@@ -54,7 +54,7 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
     found = checkpoint_dir(spark)
     if found:
         return found
-    if spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.split("[")[0] == "local":
         import tempfile
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="deskmetrics-ck-"))
         return spark.sparkContext.getCheckpointDir()

@@ -10,6 +10,7 @@ file with the reason.
 
 from __future__ import annotations
 
+import codecs
 import csv
 import io
 import itertools
@@ -75,12 +76,22 @@ def normalise_header(text: str) -> str:
     return re.sub(r"\s+", " ", ascii_only).strip().lower()
 
 
-def decode_bytes(content: bytes) -> str:
-    """UTF-8 (a leading byte-order mark dropped), else Latin-1."""
+def text_encoding(content: bytes) -> str:
+    """UTF-8 (a leading byte-order mark dropped), or Latin-1 where that fails."""
+    decoder = codecs.getincrementaldecoder("utf-8")()
+    whole = memoryview(content)
     try:
-        return content.decode("utf-8-sig")
+        for at in range(0, len(content), 1 << 20):
+            decoder.decode(whole[at:at + (1 << 20)])
+        decoder.decode(b"", final=True)
     except UnicodeDecodeError:
-        return content.decode("latin-1")
+        return "latin-1"
+    return "utf-8-sig"
+
+
+def open_text(content: bytes) -> io.TextIOWrapper:
+    """A file's text as a stream, so that its bytes are the only full copy."""
+    return io.TextIOWrapper(io.BytesIO(content), text_encoding(content), newline="")
 
 
 @dataclass(frozen=True)
@@ -175,7 +186,7 @@ def parse_file(file_name: str, content: bytes, kind: FileKind) -> Iterator[dict]
     """Rows of one CSV file as canonical dicts, or one rejection record."""
     # a cell may be as long as the file itself (the module's default cap is 128 KiB)
     csv.field_size_limit(max(csv.field_size_limit(), len(content) + 1))
-    reader = csv.reader(io.StringIO(decode_bytes(content), newline=""))
+    reader = csv.reader(open_text(content))
     header = next(reader, None)
     yield from canonical_rows(file_name, header, reader, kind)
 

@@ -18,9 +18,11 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import itertools
 import posixpath
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
@@ -77,38 +79,40 @@ def shared_strings(book: zipfile.ZipFile) -> list[str]:
     return ["".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")) for si in root.findall("m:si", _NS)]
 
 
-def sheet_rows(book: zipfile.ZipFile, path: str, strings: list[str]) -> list[list[str | None]]:
-    """Cell values of one sheet, row by row (row 1 first; gaps are None)."""
-    root = ElementTree.fromstring(book.read(path))
-    rows: dict[int, dict[int, str]] = {}
-    r = 0
-    for row in root.iter(f"{{{_NS['m']}}}row"):
-        # row and cell references are optional; without them, position counts
-        r = int(row.get("r")) if row.get("r") else r + 1
-        cells = rows.setdefault(r, {})
-        col = -1
-        for c in row.findall("m:c", _NS):
-            col = _column_index(c.get("r")) if c.get("r") else col + 1
-            t, v = c.get("t"), c.find("m:v", _NS)
-            if t == "s" and v is not None:
-                value: str | None = strings[int(v.text)]
-            elif t == "inlineStr":
-                value = "".join(x.text or "" for x in c.iter(f"{{{_NS['m']}}}t"))
-            elif t == "b" and v is not None:
-                value = "TRUE" if v.text == "1" else "FALSE"
-            elif v is not None and v.text is not None:
-                value = v.text if t in ("str", "e") else NumberCell(_number_text(v.text))
-            else:
-                value = None
-            cells[col] = value
-    if not rows:
-        return []
-    out = []
-    for r in range(1, max(rows) + 1):
-        cells = rows.get(r, {})
-        width = max(cells) + 1 if cells else 0
-        out.append([cells.get(i) for i in range(width)])
-    return out
+def _cell_value(cell: ElementTree.Element, strings: list[str]) -> str | None:
+    kind, value = cell.get("t"), cell.find("m:v", _NS)
+    if kind == "inlineStr":
+        return "".join(x.text or "" for x in cell.iter(f"{{{_NS['m']}}}t"))
+    if value is None or value.text is None and kind != "b":
+        return None
+    if kind == "s":
+        return strings[int(value.text)]
+    if kind == "b":
+        return "TRUE" if value.text == "1" else "FALSE"
+    return value.text if kind in ("str", "e") else NumberCell(_number_text(value.text))
+
+
+def sheet_rows(book: zipfile.ZipFile, path: str, strings: list[str]) -> Iterator[list[str | None]]:
+    """Cell values of one sheet, row by row (row 1 first; gaps are None).
+
+    The sheet is unpacked and read as a stream, so only one row is held.
+    """
+    due = 1
+    with book.open(path) as part:
+        for _, row in ElementTree.iterparse(part):
+            if row.tag != f"{{{_NS['m']}}}row":
+                continue
+            # row and cell references are optional; without them, position counts
+            at = int(row.get("r")) if row.get("r") else due
+            yield from ([] for _ in range(due, at))
+            cells: list[str | None] = []
+            for c in row.findall("m:c", _NS):
+                col = _column_index(c.get("r")) if c.get("r") else len(cells)
+                cells += [None] * (col + 1 - len(cells))
+                cells[col] = _cell_value(c, strings)
+            yield cells
+            due = at + 1
+            row.clear()
 
 
 def choose_sheet(kind_name: str, names: list[str]) -> int | None:
@@ -126,8 +130,8 @@ def serial_to_text(column: str, cell: str) -> str:
     """A numeric cell in a date column as ISO text; other cells unchanged."""
     if column not in DATE_COLUMNS or not isinstance(cell, NumberCell):
         return cell
-    stamp = dt.datetime(1899, 12, 30) + dt.timedelta(days=float(cell))
-    stamp = stamp.replace(microsecond=0) if stamp.microsecond < 500 else stamp
+    # a cell holds a fraction of a day, which only comes close to whole seconds
+    stamp = dt.datetime(1899, 12, 30) + dt.timedelta(seconds=round(float(cell) * 86400))
     if column in DATE_ONLY_COLUMNS:
         return stamp.date().isoformat()
     return stamp.isoformat(sep=" ")
@@ -145,27 +149,37 @@ def _check_header(header: list[str | None]) -> list[str]:
     return out
 
 
+# What a workbook with damaged parts can raise while it is opened or read.
+DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, KeyError, IndexError, ValueError, EOFError)
+
+
 def parse_workbook(file_name: str, content: bytes, kind: FileKind) -> Iterator[dict]:
-    """Rows of one workbook for its kind, or one rejection record."""
+    """Rows of one workbook for its kind, or one rejection record.
+
+    A workbook that turns out to be damaged further on gives no rows either.
+    """
+    reject = lambda reason: {"file_name": file_name, "line_no": None, "rejected": reason}
     try:
         book = zipfile.ZipFile(io.BytesIO(content))
         found = sheets(book)
-    except (zipfile.BadZipFile, KeyError, ElementTree.ParseError):
-        yield {"file_name": file_name, "line_no": None, "rejected": "not a readable workbook"}
-        return
-    index = choose_sheet(kind.name, [n for n, _ in found])
-    if index is None:
-        yield {"file_name": file_name, "line_no": None, "rejected": "no sheet for this kind"}
+        index = choose_sheet(kind.name, [n for n, _ in found])
+        if index is None:
+            yield reject("no sheet for this kind")
+            return
+        path, strings = found[index][1], shared_strings(book)
+        lines = sum(1 for _ in sheet_rows(book, path, strings))   # reads it all once, before any row is passed on
+    except DAMAGE:
+        yield reject("not a readable workbook")
         return
-    rows = sheet_rows(book, found[index][1], shared_strings(book))
     header_at = HEADER_ROW[kind.name]
-    if len(rows) < header_at:
-        yield {"file_name": file_name, "line_no": None, "rejected": "no header row"}
+    if lines < header_at:
+        yield reject("no header row")
         return
-    header = [h if h is not None else "" for h in rows[header_at - 1]]
+    rows = sheet_rows(book, path, strings)
+    header = [h if h is not None else "" for h in next(itertools.islice(rows, header_at - 1, None))]
     if kind.name == "checks":
         header = _check_header(header)
-    yield from canonical_rows(file_name, header, rows[header_at:], kind, convert=serial_to_text)
+    yield from canonical_rows(file_name, header, rows, kind, convert=serial_to_text)
 
 
 def scan_workbooks(files: DataFrame, kind_name: str, partitions: int | None = None) -> DataFrame:

@@ -3,10 +3,10 @@
 Pages land as Parquet files in a folder.  A streaming aggregation keeps, per
 ticket id, the version with the greatest modification instant and the number
 of versions seen (Spark's state store, saved in the checkpoint location).
-Each micro-batch's updated tickets are upserted into a versioned
-current-state folder by ``foreachBatch``; the upsert is keyed by batch id
-and recorded in a commit log, so a restart after a stop neither loses a page
-nor applies one twice.
+Each micro-batch writes only its updated tickets, to a folder of its own named
+after the batch; readers take each ticket's row from the latest batch.  A batch
+that runs again after a stop writes the same rows again, so no page is lost or
+applied twice.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deskmetrics.functions import parse_timestamp
-from deskmetrics.operators.commit_log import read_log, write_log
+from deskmetrics.operators.kept_tables import finished_folders
 from deskmetrics.sources.crm import ticket_objects
 
 STATE_COLUMNS = ("ticket_id", "pipeline_id", "stage_id", "resolution", "owner_id", "modified_at",
@@ -59,27 +59,11 @@ def latest_ticket_versions(pages: DataFrame) -> DataFrame:
                       "v.modified_at", "v.created_ts", "v.closed_ts", "versions")
 
 
-def _upsert(state_dir: str):
-    def apply(updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
-        entries = read_log(spark, state_dir)
-        commit = (entries[-1]["commit"] + 1) if entries else 1
-        # A batch that was merged but not recorded by the stream comes again.
-        # It has to run, so that its state is saved, and starts from the table
-        # as it was before it.
-        log = [e for e in entries if e["batch"] < batch_id]
-        updates.persist()
-        version = f"{state_dir}/versions/v{commit}-{uuid.uuid4().hex[:12]}"
-        if log:
-            old = spark.read.parquet(log[-1]["version"])
-            merged = old.join(updates.select("ticket_id"), "ticket_id", "left_anti").unionByName(updates)
-        else:
-            merged = updates
-        merged.select(*STATE_COLUMNS).write.parquet(version)
-        write_log(spark, state_dir, {"commit": commit, "version": version, "batch": batch_id,
-                                      "exports": []})
-        updates.unpersist()
-    return apply
+def _write_changes(state_dir: str):
+    def write(updates: DataFrame, batch_id: int) -> None:
+        folder = f"{state_dir}/batch-{batch_id:09d}-{uuid.uuid4().hex[:12]}"
+        updates.select(*STATE_COLUMNS).withColumn("batch", F.lit(batch_id)).write.parquet(folder)
+    return write
 
 
 def run_ticket_state(spark: SparkSession, folder: str, state_dir: str, checkpoint: str,
@@ -97,7 +81,7 @@ def run_ticket_state(spark: SparkSession, folder: str, state_dir: str, checkpoin
         else spark.read.parquet(folder)
     pages = page_stream(spark, folder, sample.schema, file_glob)
     writer = (latest_ticket_versions(pages).writeStream.outputMode("update")
-              .foreachBatch(_upsert(state_dir)).option("checkpointLocation", checkpoint))
+              .foreachBatch(_write_changes(state_dir)).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     key = "spark.sql.shuffle.partitions"
     before = spark.conf.get(key)
@@ -111,8 +95,10 @@ def run_ticket_state(spark: SparkSession, folder: str, state_dir: str, checkpoin
 
 
 def ticket_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The current-state table as last committed."""
-    log = read_log(spark, state_dir)
-    if not log:
-        raise ValueError(f"no committed state in {state_dir}")
-    return spark.read.parquet(log[-1]["version"])
+    """The newest row of every ticket over all batches written so far."""
+    folders = finished_folders(spark, f"{state_dir}/batch-*")
+    if not folders:
+        raise ValueError(f"no ticket state in {state_dir}")
+    rest = [c for c in STATE_COLUMNS if c != "ticket_id"]
+    newest = spark.read.parquet(*folders).groupBy("ticket_id").agg(F.max_by(F.struct(*rest), "batch").alias("t"))
+    return newest.select("ticket_id", "t.*")

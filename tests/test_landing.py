@@ -121,9 +121,10 @@ def test_snapshots_resume_after_stop(spark, scratch):
     exports = export_rows(spark, [(1, "e1", 1, "Nuevo"), (1, "e2", 2, "Cerrado")])
     state = os.path.join(scratch, "s")
     snapshots.upsert_exports(spark, exports, state, only=["e1"])
-    # a stopped run leaves a version folder without its log entry
-    exports.where("export_file = 'e2'").write.parquet(os.path.join(state, "versions", "v2"))
-    assert snapshots.current_state(spark, state).first().status == "Nuevo"
+    # a run that stopped while writing leaves a newer folder without Spark's mark of success
+    unfinished = os.path.join(state, "00000002-stopped", "rows")
+    exports.where("export_file = 'e2'").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(unfinished)
+    assert snapshots.current_table(spark, state).first().status == "Nuevo"
     assert snapshots.merged_exports(spark, state) == {"e1"}
     out = snapshots.upsert_exports(spark, exports, state)
     assert [(r.ticket_id, r.status) for r in out.collect()] == [(1, "Cerrado")]
@@ -155,40 +156,6 @@ def test_explorer_modes(spark):
     assert views.explorer_columns(df, ["segment", "ticket_id"]).columns == ["segment", "ticket_id"]
 
 
-def test_snapshots_rewrite_only_touched_blocks(spark, scratch):
-    from deskmetrics.operators.commit_log import read_log
-    specs = [(1, "e1", 1, "a"), (2, "e1", 1, "a"), (5, "e1", 1, "a"),
-             (5, "e2", 2, "b"), (6, "e2", 2, "b"),
-             (1, "e3", 3, "c")]
-    exports = export_rows(spark, specs)
-    state = os.path.join(scratch, "blocks")
-    for name in ("e1", "e2", "e3"):
-        out = snapshots.upsert_exports(spark, exports, state, only=[name], block_size=2)
-    assert sorted((r.ticket_id, r.export_file, r.status) for r in out.collect()) == \
-        [(1, "e3", "c"), (2, "e1", "a"), (5, "e2", "b"), (6, "e2", "b")]
-    log = read_log(spark, state)
-    first, last = log[0]["blocks"], log[-1]["blocks"]
-    assert sorted(first) == ["0", "1", "2"] and sorted(last) == ["0", "1", "2", "3"]
-    assert last["1"] == first["1"]                 # block of ticket 2 never rewritten
-    assert last["0"] != first["0"] and last["2"] != first["2"]
-
-
-def test_snapshot_blocks_hold_few_files(spark, scratch, monkeypatch):
-    import glob
-    monkeypatch.setattr(snapshots, "FILES_PER_BLOCK", 1)
-    exports = export_rows(spark, [(i, "e1", 1, "a") for i in range(40)])
-    state = os.path.join(scratch, "few")
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "false")
-    try:
-        assert snapshots.upsert_exports(spark, exports, state, block_size=20).count() == 40
-    finally:
-        spark.conf.set(setting, before)
-    for block in ("0", "1"):
-        assert len(glob.glob(f"{state}/versions/*/block={block}/*.parquet")) == 1
-
-
 def test_very_long_cells(spark, scratch):
     long_text = "x" * 300_000
     content = f'Ticket ID,Resolución,Descripción del ticket\n1,Duplicado,"{long_text}"\n'.encode("utf-8")
