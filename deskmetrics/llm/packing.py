@@ -99,7 +99,8 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: i
 
     Only documents over ``capacity`` are cut; their first piece takes the odd
     rest.  Columns: id, those in ``keep``, ``piece``, ``start``, ``length``, ``ids`` (32-bit
-    little-endian).  A null text counts as empty and yields just the end id.
+    little-endian).  A null text counts as empty and yields just the end id;
+    an empty table gives no pieces.
     """
     def make():
         encode = bpe_encoder(tokenizer_path)
@@ -120,11 +121,15 @@ def pack_pieces(pieces: DataFrame, capacity: int, id_col: str = "doc_id") -> Dat
     """``pieces`` with ``sequence_id`` and ``offset``.
 
     ``length`` (1 to ``capacity``) is all that counts; other columns pass
-    through.  Within a length, pieces are numbered in hash buckets with
-    offsets, so a very common length is not numbered by one task.
+    through.  A full piece is a sequence of its own, with a negative number.
+    Within any other length, pieces are numbered in hash buckets with offsets,
+    so a very common length is not numbered by one task.  No pieces give no rows.
     """
     require_checkpoint_dir(pieces.sparkSession)
-    keyed = pieces.withColumn("_bucket", F.pmod(F.xxhash64(id_col, "piece"), F.lit(RANK_BUCKETS)).cast("int")).checkpoint()
+    every = pieces.withColumn("_bucket", F.pmod(F.xxhash64(id_col, "piece"), F.lit(RANK_BUCKETS)).cast("int")).checkpoint()
+    full = every.where(F.col("length") == capacity).select(
+        *pieces.columns, (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    keyed = every.where(F.col("length") < capacity)
     counted = keyed.groupBy("length", "_bucket").agg(F.count(F.lit(1)).alias("n")).collect()
     lengths: Counter = Counter()
     before = {}
@@ -162,4 +167,4 @@ def pack_pieces(pieces: DataFrame, capacity: int, id_col: str = "doc_id") -> Dat
     numbered = keyed.withColumn("_nth", F.row_number().over(
         Window.partitionBy("length", "_bucket").orderBy(id_col, "piece")))
     schema = StructType([*pieces.schema.fields, StructField("sequence_id", LongType()), StructField("offset", LongType())])
-    return numbered.mapInArrow(place, schema)
+    return full.unionByName(numbered.mapInArrow(place, schema))

@@ -2,7 +2,7 @@
 
 Subword encoders work on words, and most words repeat.  Text is cut, with
 numpy over whole batches, at places that no token can span; each distinct
-piece is encoded once per worker and remembered in a fixed-size hash table.
+piece is encoded once per worker and remembered in a hash table of bounded size.
 The result equals encoding the whole text.
 """
 
@@ -16,7 +16,8 @@ from itertools import chain
 
 import numpy as np
 
-SEGMENT_CHARS = 500_000
+SEGMENT_CHARS = 100_000
+MOST_SLOTS = 1 << 20          # places of a table, unless a single text needs more
 SPACES = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 _WORD_START = re.compile(r"(?<=[0-9A-Za-z]) (?=[0-9A-Za-z])")
 UNSURE, SPACE, LETTER, NUMBER, OTHER = range(5)
@@ -129,16 +130,29 @@ class PieceCache:
     list of id lists, or of numbers.
     """
 
-    def __init__(self, cuts: Callable, encode: Callable, count: bool = False, slots: int = 1 << 21):
+    def __init__(self, cuts: Callable, encode: Callable, count: bool = False, slots: int = 1 << 16):
         self.cuts, self.encode, self.count, self.slots = cuts, encode, count, slots
         self.clear()
 
     def clear(self) -> None:
+        self._empty_table()
+        self.pool = np.zeros(1 << 16, np.uint32)
+        self.used = self.filled = 0
+
+    def _empty_table(self) -> None:
         self.keys = np.zeros(self.slots, np.uint64)
         self.length = np.zeros(self.slots, np.int32)
         self.start = np.zeros(1 if self.count else self.slots, np.int64)
-        self.pool = np.zeros(1 << 16, np.uint32)
-        self.used = self.filled = 0
+
+    def _grow(self) -> None:
+        held = np.flatnonzero(self.keys)
+        keys, length, start = self.keys[held], self.length[held], self.start if self.count else self.start[held]
+        self.slots *= 2
+        self._empty_table()
+        slot = self._place(keys)
+        self.length[slot] = length
+        if not self.count:
+            self.start[slot] = start
 
     def _find(self, hashes: np.ndarray) -> np.ndarray:
         """Slot of each hash, or -1."""
@@ -157,7 +171,8 @@ class PieceCache:
             open_, slot = open_[go_on], slot[go_on]
         return out
 
-    def _add(self, hashes: np.ndarray, values: list) -> None:
+    def _place(self, hashes: np.ndarray) -> np.ndarray:
+        """A slot for each of some new hashes."""
         slot = (hashes & np.uint64(self.slots - 1)).astype(np.int64)
         todo = np.arange(len(hashes))
         while len(todo):
@@ -165,6 +180,10 @@ class PieceCache:
             self.keys[slot[todo[free]]] = hashes[todo[free]]
             todo = todo[self.keys[slot[todo]] != hashes[todo]]
             slot[todo] = (slot[todo] + 1) & (self.slots - 1)
+        return slot
+
+    def _add(self, hashes: np.ndarray, values: list) -> None:
+        slot = self._place(hashes)
         self.filled += len(hashes)
         if self.count:
             self.length[slot] = values
@@ -196,14 +215,14 @@ class PieceCache:
         missing = np.flatnonzero(slot < 0)
         if len(missing):
             new, first = np.unique(hashes[missing], return_index=True)
-            if self.filled + len(new) > 0.6 * self.slots and self.filled:
+            if self.filled + len(new) > 0.6 * self.slots and self.slots >= MOST_SLOTS and self.filled:
                 self.clear()
                 return self._run(texts)
-            if len(new) > 0.6 * self.slots:
-                raise ValueError("more distinct pieces in one segment than the cache has slots")
+            while self.filled + len(new) > 0.6 * self.slots:
+                self._grow()
             at = missing[first]
             self._add(new, self.encode([joined[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist())]))
-            slot[missing] = self._find(hashes[missing])
+            slot = self._find(hashes)
         lengths = self.length[slot].astype(np.int64)
         total = np.concatenate([[0], np.cumsum(lengths)])
         text_token_ends = total[np.searchsorted(starts, text_ends)]

@@ -5,12 +5,27 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-ROWS = 500
+ROWS = 500                  # rows and bytes of text that are worked on at once
+TEXT_BYTES = 1 << 20
+
+
+def cut_rows(sizes: list[int]) -> Iterator[tuple[int, int]]:
+    """Stretches (start, length) of rows whose texts stay within the limits; a
+    longer text stands alone."""
+    start = held = 0
+    for at, size in enumerate(sizes):
+        if at > start and (at - start == ROWS or held + size > TEXT_BYTES):
+            yield start, at - start
+            start, held = at, 0
+        held += size
+    if start < len(sizes):
+        yield start, len(sizes) - start
 
 
 def map_texts(df: DataFrame, keys: dict[str, Column], text: Column, make: Callable[[], Callable],
@@ -30,8 +45,8 @@ def map_texts(df: DataFrame, keys: dict[str, Column], text: Column, make: Callab
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         call = make()
         for whole in batches:
-            for at in range(0, whole.num_rows, ROWS):
-                batch = whole.slice(at, ROWS)
+            for at, length in cut_rows(pc.binary_length(whole.column(len(names))).to_pylist()):
+                batch = whole.slice(at, length)
                 made = list(zip(*call(batch.column(len(names)).to_pylist())))
                 columns = [batch.column(i).cast(arrow.field(i).type) for i in range(len(names))]
                 columns += [pa.array(v, arrow.field(len(names) + i).type) for i, v in enumerate(made)]

@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -157,3 +158,22 @@ def test_trees_prune_and_stay_exact():
     for q, part in got.groupby("query_id"):
         want = sorted((-s, i) for i, s in enumerate(scores[q // 9]) if i != q)[:5]
         assert sorted(zip(-part.score, part.vec_id)) == want
+
+
+@pytest.mark.parametrize("page, text", [
+    # made-up pages with stray quotes, unclosed tags and names that only look like page parts
+    ("<article><p title=Bob's>First words</p><p>It's the second</p><p>Third</p></article>", "First words It's the second Third"),
+    ('<article><p class="a"">First</p><p title="x > y">Second</p></article>', "First Second"),
+    ('<article><section class="notice-period">Thirty days</section><div class="cookie-notice">We use some</div></article>', "Thirty days"),
+    ('<article><p>Kept</p><div class="site-header main">no</div><ul class="related-posts"><li>no</li></ul></article>', "Kept"),
+    ("<article>One<script>if (a<b) x = '</p>' + \"</script><p>Two</p></article>", "One Two"),
+    ("<article><p>5 < 6 and <b>bold</b></p></article> <a href='", "5 < 6 and bold")])
+def test_text_is_not_lost_at_odd_markup(page, text):
+    assert " ".join(page_blocks(page)[0]) == text
+
+
+@pytest.mark.parametrize("part", ["<a ", "<!a ", "<a x='", '<a x="', "<a x=\"'", "<!--", "</a "])
+def test_unclosed_markup_takes_one_pass(part):
+    began = time.process_time()
+    page_blocks(part * 80_000)
+    assert time.process_time() - began < 1

@@ -11,7 +11,7 @@ import pytest
 from conftest import data_dir
 from corpus import ODD_TEXTS, SCHEMA, by_id, documents
 
-from deskmetrics.llm import queries
+from deskmetrics.llm import piece_cache, queries
 from deskmetrics.llm.encoders import bpe_encoder, default_tokenizer, merge_count, piece_counter
 from deskmetrics.llm.packing import cut_documents, pack_pieces, plan_bins
 from deskmetrics.llm.piece_cache import PieceCache, segments, word_cuts
@@ -61,7 +61,9 @@ def test_long_texts_are_cut_where_no_token_spans():
     assert segments("x" * 1000, 100) == ["x" * 1000]
 
 
-def test_a_full_cache_starts_anew():
+@pytest.mark.parametrize("most", [1 << 14, 1 << 20])
+def test_a_full_cache_grows_or_starts_anew(monkeypatch, most):
+    monkeypatch.setattr(piece_cache, "MOST_SLOTS", most)
     texts = [f"{i} {i * i}" for i in range(3000)]
     cache = PieceCache(word_cuts, lambda pieces: [list(p.encode()) for p in pieces], slots=1 << 14)
     assert [bytes(x.astype(np.uint8).tolist()).decode() for t in texts for x in cache([t])] == texts
