@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskmetrics.llm.row_keys import ROW, with_row_keys
+from deskmetrics.llm.row_keys import with_row_keys
 from deskmetrics.session import require_checkpoint_dir
 
 HEAVY_ITEMS = 1024          # digests settled by broadcast
@@ -65,8 +65,8 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     Rows are told apart by a key of their own, so ids can be null or repeated.
     """
-    keyed = with_row_keys(docs)
-    key = F.struct(F.col(id_col).alias("id"), F.col(ROW).alias("row"))
+    keyed, row = with_row_keys(docs)
+    key = F.struct(F.col(id_col).alias("id"), F.col(row).alias("row"))
     dropped = (exact_duplicates(keyed.select(key.alias("key"), F.col(text_col).alias("text")), "key", "text")
-               .where(~F.col("kept")).select(F.col("key.row").alias(ROW)))
-    return keyed.join(dropped, ROW, "left_anti").select(*docs.columns)
+               .where(~F.col("kept")).select(F.col("key.row").alias(row)))
+    return keyed.join(dropped, row, "left_anti").select(*docs.columns)

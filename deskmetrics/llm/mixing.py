@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskmetrics.llm.row_keys import ROW, with_row_keys
+from deskmetrics.llm.row_keys import free_name, with_row_keys
 from deskmetrics.session import require_checkpoint_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -203,7 +203,8 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def repeat_to_mix(docs: DataFrame, id_col: str = "doc_id", **settings) -> DataFrame:
     """``docs`` with each row as often as the mix takes it; repeats are equal
     rows.  Ids can be null or repeated."""
-    keyed = with_row_keys(docs)
-    taken = mix_sources(keyed, id_col, row_col=ROW, **settings).where("copies > 0").select(ROW, F.col("copies").alias("_copies"))
-    return (keyed.join(taken, ROW).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(*docs.columns))
+    keyed, row = with_row_keys(docs)
+    times = free_name(keyed, "times")
+    taken = mix_sources(keyed, id_col, row_col=row, **settings).where("copies > 0").select(
+        row, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias(times))
+    return keyed.join(taken, row).select(*docs.columns)

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskmetrics.llm.piece_cache import mixed, segments, span_hashes
-from deskmetrics.llm.row_keys import ROW, with_row_keys
+from deskmetrics.llm.row_keys import with_row_keys
 from deskmetrics.llm.text_batches import map_texts
 from deskmetrics.operators.components import connected_components
 from deskmetrics.session import require_checkpoint_dir
@@ -237,9 +237,9 @@ def drop_near_duplicates(docs: DataFrame, n: int = 5, threshold: int = 80, id_co
     That is the one with the smallest id, null last.  Rows are told apart by a
     key of their own, so ids can be null or repeated.
     """
-    keyed = with_row_keys(docs)
-    order = F.struct(F.col(id_col).isNull().alias("none"), F.col(id_col).alias("id"), F.col(ROW).alias("row"))
-    first = (ngram_groups(keyed, n, threshold, ROW, text_col).select(ROW, "component_id")
-             .join(keyed.select(ROW, order.alias("order")), ROW)
-             .groupBy("component_id").agg(F.min("order").alias("first")).select(F.col("first.row").alias(ROW)))
-    return keyed.join(first, ROW, "left_semi").select(*docs.columns)
+    keyed, row = with_row_keys(docs)
+    order = F.struct(F.col(id_col).isNull().alias("none"), F.col(id_col).alias("id"), F.col(row).alias("row"))
+    first = (ngram_groups(keyed, n, threshold, row, text_col).select(row, "component_id")
+             .join(keyed.select(row, order.alias("order")), row)
+             .groupBy("component_id").agg(F.min("order").alias("first")).select(F.col("first.row").alias(row)))
+    return keyed.join(first, row, "left_semi").select(*docs.columns)

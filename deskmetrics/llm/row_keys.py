@@ -7,14 +7,20 @@ from pyspark.sql import functions as F
 
 from deskmetrics.session import require_checkpoint_dir
 
-ROW = "_row"
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``docs`` is called so."""
+    while name in docs.columns:
+        name += "_"
+    return name
 
-def with_row_keys(docs: DataFrame) -> DataFrame:
-    """``docs`` with a unique number ``_row``.
+
+def with_row_keys(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a unique number per row, and the name of that new column.
 
     A checkpoint holds the table, so every later read sees the same numbers,
     and Spark's cleaner can free it once the result is written.
     """
     require_checkpoint_dir(docs.sparkSession)
-    return docs.withColumn(ROW, F.monotonically_increasing_id()).checkpoint()
+    row = free_name(docs, "row_key")
+    return docs.withColumn(row, F.monotonically_increasing_id()).checkpoint(), row
