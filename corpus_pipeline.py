@@ -16,7 +16,7 @@ from deskmetrics.llm.mixing import repeat_to_mix
 from deskmetrics.llm.ngram_join import drop_near_duplicates
 from deskmetrics.llm.packing import cut_documents, pack_pieces
 from deskmetrics.llm.quality import score_quality, train
-from deskmetrics.llm.row_keys import ROW, with_row_keys
+from deskmetrics.llm.row_keys import free_name, with_row_keys
 from deskmetrics.session import job_dir
 from deskmetrics.sources.tables import read_table
 
@@ -25,36 +25,48 @@ SEQUENCE_TOKENS = 1024
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts.
+
+    A null text is scored as an empty one.  Without labels or documents there is
+    nothing to learn from, and every document stays.
+    """
     model = train(docs, read_table(spark, data_dir, "labels"))
-    keyed = with_row_keys(docs)
-    rejected = score_quality(keyed, model, id_col=ROW).where("predicted = 0").select(ROW)
-    return keyed.join(rejected, ROW, "left_anti").select(*docs.columns)
+    keyed, row = with_row_keys(docs)
+    rejected = score_quality(keyed, model, id_col=row).where("predicted = 0").select(row)
+    return keyed.join(rejected, row, "left_anti").select(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group with identical text."""
+    """One document of each group with identical text; null counts as empty."""
     return drop_exact_duplicates(docs)
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group that shares 80 % of its five-word shingles."""
+    """One document of each group that shares 80 % of its five-word shingles.
+
+    Texts without words are like no other and stay.
+    """
     return drop_near_duplicates(docs, n=5, threshold=80)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Sources at their target weights; a document can appear twice."""
+    """Sources at their target weights; a document can appear twice.
+
+    Documents without words add nothing to a mix, and those of an empty source go.
+    """
     return repeat_to_mix(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pieces of documents with their token ids and place in sequences of 1024 tokens.
 
-    Repeats of a document are packed as documents of their own.
+    Repeats of a document are packed as documents of their own.  A null or empty
+    text is one end token; no documents give no pieces.
     """
-    numbered = docs.withColumn("copy", F.monotonically_increasing_id())
+    copy = free_name(docs, "copy")
+    numbered = docs.withColumn(copy, F.monotonically_increasing_id())
     pieces = cut_documents(numbered, default_tokenizer("byte_bpe_50k.json"), END_ID, SEQUENCE_TOKENS,
-                           id_col="copy", keep=("doc_id",))
+                           id_col=copy, keep=("doc_id",)).withColumnRenamed(copy, "copy")
     return pack_pieces(pieces, SEQUENCE_TOKENS, id_col="copy")
 
 
