@@ -65,7 +65,7 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     Rows are told apart by a key of their own, so ids can be null or repeated.
     """
-    keyed, row = with_row_keys(docs)
+    keyed, row = with_row_keys(docs, id_col)
     key = F.struct(F.col(id_col).alias("id"), F.col(row).alias("row"))
     dropped = (exact_duplicates(keyed.select(key.alias("key"), F.col(text_col).alias("text")), "key", "text")
                .where(~F.col("kept")).select(F.col("key.row").alias(row)))

@@ -203,8 +203,8 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def repeat_to_mix(docs: DataFrame, id_col: str = "doc_id", **settings) -> DataFrame:
     """``docs`` with each row as often as the mix takes it; repeats are equal
     rows.  Ids can be null or repeated."""
-    keyed, row = with_row_keys(docs)
+    keyed, row = with_row_keys(docs, id_col)
     times = free_name(keyed, "times")
-    taken = mix_sources(keyed, id_col, row_col=row, **settings).where("copies > 0").select(
+    taken = mix_sources(keyed, id_col, row_col=None if row == id_col else row, **settings).where("copies > 0").select(
         row, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias(times))
     return keyed.join(taken, row).select(*docs.columns)

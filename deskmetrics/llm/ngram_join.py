@@ -237,7 +237,7 @@ def drop_near_duplicates(docs: DataFrame, n: int = 5, threshold: int = 80, id_co
     That is the one with the smallest id, null last.  Rows are told apart by a
     key of their own, so ids can be null or repeated.
     """
-    keyed, row = with_row_keys(docs)
+    keyed, row = with_row_keys(docs, id_col)
     order = F.struct(F.col(id_col).isNull().alias("none"), F.col(id_col).alias("id"), F.col(row).alias("row"))
     first = (ngram_groups(keyed, n, threshold, row, text_col).select(row, "component_id")
              .join(keyed.select(row, order.alias("order")), row)

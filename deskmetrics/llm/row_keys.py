@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from deskmetrics.session import require_checkpoint_dir
 
@@ -15,12 +16,16 @@ def free_name(docs: DataFrame, name: str) -> str:
     return name
 
 
-def with_row_keys(docs: DataFrame) -> tuple[DataFrame, str]:
-    """``docs`` with a unique number per row, and the name of that new column.
+def with_row_keys(docs: DataFrame, id_col: str) -> tuple[DataFrame, str]:
+    """``docs`` with a number that is unique per row, and the name of its column.
 
-    A checkpoint holds the table, so every later read sees the same numbers,
-    and Spark's cleaner can free it once the result is written.
+    Whole-number ids that are never null or repeated serve as they are.  Else a
+    checkpoint holds the numbered table, so every later read sees the same
+    numbers, and Spark's cleaner can free it once the result is written.
     """
+    if isinstance(docs.schema[id_col].dataType, IntegralType):
+        if docs.groupBy(id_col).count().where(F.col(id_col).isNull() | (F.col("count") > 1)).isEmpty():
+            return docs, id_col
     require_checkpoint_dir(docs.sparkSession)
     row = free_name(docs, "row_key")
     return docs.withColumn(row, F.monotonically_increasing_id()).checkpoint(), row
