@@ -31,7 +31,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     nothing to learn from, and every document stays.
     """
     model = train(docs, read_table(spark, data_dir, "labels"))
-    keyed, row = with_row_keys(docs)
+    keyed, row = with_row_keys(docs, "doc_id")
     rejected = score_quality(keyed, model, id_col=row).where("predicted = 0").select(row)
     return keyed.join(rejected, row, "left_anti").select(*docs.columns)
 
