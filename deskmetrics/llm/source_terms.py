@@ -28,7 +28,7 @@ FIRST_WIDTH = 4             # bytes of the first prefixes; each level doubles th
 END = b" "                  # closes a complete term
 FILTER_BITS = 1 << 23
 HELD_PREFIXES = 400_000     # prefixes that a task counts before it hands them on
-CELLS = 2_000_000           # terms times sources compared in one task
+CELLS = 20_000              # terms times sources compared in one task
 _LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 97 <= c <= 122 else 32 for c in range(256))
 
 
@@ -37,9 +37,10 @@ def terms_of(text: bytes) -> list[bytes]:
     return text.translate(_LETTERS).split(b" ") if text else []
 
 
-def _told(table: bytes, lang: bytes, prefix: bytes) -> int:
-    """1 if the prefix survived, or shares its slot with one that did."""
-    return table[zlib.crc32(prefix, zlib.crc32(lang + END)) & (len(table) - 1)]
+def _surviving(table: bytes, lang: bytes) -> Callable[[bytes], int]:
+    """Tells whether a prefix survived, or shares its slot with one that did."""
+    start, last, crc = zlib.crc32(lang + END), len(table) - 1, zlib.crc32
+    return lambda prefix: table[crc(prefix, start) & last]
 
 
 def _table(kept: DataFrame) -> bytes:
@@ -53,13 +54,16 @@ def _table(kept: DataFrame) -> bytes:
     return np.unpackbits(out.view(np.uint8), bitorder="little").tobytes()
 
 
-def _count(docs: DataFrame, keys: tuple[str, ...], entries: Callable[[bytes, bytes], Iterable[bytes]]) -> DataFrame:
-    """``n`` per ``keys`` and ``prefix``, over what ``entries`` gives for each (lang, text)."""
+def _count(docs: DataFrame, keys: tuple[str, ...], entries: Callable[[bytes, bytes], Iterable[bytes]],
+           choose: Callable[[bytes, Counter], Counter] = lambda lang, counts: counts) -> DataFrame:
+    """``n`` per ``keys`` and ``prefix``, over what ``entries`` gives for each (lang, text)
+    and what ``choose`` leaves of the counts for a language."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[tuple, Counter] = {}
 
         def hand_on() -> Iterator[pa.RecordBatch]:
             for key, counts in found.items():
+                counts = choose(key[0].encode(), counts)
                 yield pa.RecordBatch.from_arrays(
                     [*[pa.array([k] * len(counts), pa.string()) for k in key],
                      pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], [*keys, "prefix", "n"])
@@ -82,11 +86,11 @@ def frequent_terms(docs: DataFrame, min_docs: int) -> DataFrame:
     spark, width, alive, complete = docs.sparkSession, FIRST_WIDTH, None, []
     while alive is None or alive.value is not None:
         def grow(lang: bytes, text: bytes, width: int = width, before=alive) -> set[bytes]:
-            terms = {t + END for t in set(terms_of(text)) if t}
+            terms = set(terms_of(text)) - {b""}
             if before is not None:
-                table, last = before.value, width // 2
-                terms = {t for t in terms if len(t) > last and _told(table, lang, t[:last])}
-            return {t[:width] for t in terms}
+                alive, last = _surviving(before.value, lang), width // 2
+                terms = [t for t in terms if len(t) >= last and alive(t[:last])]
+            return {(t + END)[:width] for t in terms}
 
         kept = _count(docs, ("lang",), grow).where(F.col("n") >= min_docs).select("lang", "prefix").checkpoint()
         closed = F.substring("prefix", -1, 1) == F.lit(END)
@@ -140,13 +144,11 @@ def source_divergence(docs: DataFrame, min_docs: int = 30, top: int = 50, text_c
     kept = frequent_terms(docs, min_docs)
     wanted = docs.sparkSession.sparkContext.broadcast(_table(kept))
 
-    def known(lang: bytes, text: bytes) -> list[bytes]:
-        table = wanted.value
-        counts = Counter(terms_of(text))
-        counts.pop(b"", None)
-        return Counter({t + END: n for t, n in counts.items() if _told(table, lang, t + END)})
+    def known(lang: bytes, counts: Counter) -> Counter:
+        kept = _surviving(wanted.value, lang)
+        return Counter({t + END: n for t, n in counts.items() if t and kept(t + END)})
 
-    counts = _count(docs, ("lang", "source"), known).join(kept, ["lang", "prefix"], "left_semi").checkpoint()
+    counts = _count(docs, ("lang", "source"), lambda lang, text: terms_of(text), known).join(kept, ["lang", "prefix"], "left_semi").checkpoint()
     sources = docs.select("lang", "source").distinct()
     sizes = kept.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"))
     own = counts.groupBy("lang", "source").agg(F.sum("n").alias("own"))
