@@ -35,3 +35,8 @@ def hms_to_hours_stripped(s: Column | str) -> Column:
 def ms_to_hours(c: Column | str) -> Column:
     """Milliseconds (text or number) to hours; junk and NaN give null."""
     return to_number(_col(c).cast("string")) / 3_600_000.0
+
+
+def hours_between(start: Column | str, end: Column | str) -> Column:
+    """Hours from one timestamp without zone to another, whatever the session's time zone."""
+    return (_col(end) - _col(start)).cast("interval second").cast("decimal(20,6)").cast("double") / 3600.0

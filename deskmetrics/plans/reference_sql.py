@@ -414,6 +414,39 @@ SELECT CAST(total AS BIGINT) AS total, CAST(unanswered AS BIGINT) AS unanswered,
   CAST(coalesce((SELECT repeat_contacts FROM rc), 0) AS BIGINT) AS repeat_contacts FROM base"""
 
 
+# Tickets of board 5550101 in the exports and in the CRM, with the fields that differ.
+_PLAIN = lambda x: f"lower(nfc_normalize({_strip(f'coalesce({x}, {chr(39) * 2})')}))"
+_TOKEN_SET = lambda x: f"list_sort(list_distinct(list_filter(list_transform(string_split(coalesce({x}, ''), ';'), lambda t: {_PLAIN('t')}), lambda t: t <> '')))"
+_MOMENT = lambda x: _parse_ts(_strip(x))
+_FAR = lambda c: (f"({_MOMENT(f'e.{c}')} IS NULL) <> ({_MOMENT(f'k.{c}')} IS NULL) OR "
+                  f"coalesce(abs(epoch_us({_MOMENT(f'e.{c}')}) - epoch_us({_MOMENT(f'k.{c}')})) >= 60000000, false)")
+_DIFFERENT = {c: f"{_PLAIN(f'e.{c}')} <> {_PLAIN(f'k.{c}')}" for c in ("contact", "status")} | {
+    "created_at": _FAR("created_at"), "closed_at": _FAR("closed_at"),
+    "resolution": f"{_PLAIN('e.resolution')} <> {_PLAIN('k.resolution')}",
+    "category": f"{_TOKEN_SET('e.category')} <> {_TOKEN_SET('k.category')}"}
+SOURCE_RECONCILIATION = "WITH " + _CRM_SYNC_BODY + f""",
+snap AS ({UPSERT_TICKET_SNAPSHOTS}),
+e AS (SELECT CAST(ticket_id AS VARCHAR) AS id, * FROM snap
+  WHERE {_strip('pipeline')} IN (SELECT label FROM crm_stages WHERE pipeline_id = '5550101')),
+k AS (SELECT ticket_id AS id, * FROM sync WHERE ticket_id IS NOT NULL)
+SELECT coalesce(e.id, k.id) AS ticket_id, CASE WHEN k.id IS NULL THEN 'export' WHEN e.id IS NULL THEN 'crm' ELSE 'both' END AS found_in,
+  CASE WHEN k.id IS NULL OR e.id IS NULL THEN [] ELSE list_filter([
+  {", ".join(f"CASE WHEN {sql} THEN '{c}' END" for c, sql in _DIFFERENT.items())}], lambda x: x IS NOT NULL) END AS differing
+FROM e FULL JOIN k ON e.id = k.id"""
+
+# CRM tickets that waited more than a day for their first response.
+RESPONSE_ALERTS = f"""WITH o AS (SELECT unnest(results) AS r FROM crm_ticket_pages),
+v AS (SELECT r.id AS ticket_id, r.properties.hs_pipeline AS pipeline_id, r.properties.hubspot_owner_id AS owner_id,
+  {_MOMENT('r.properties.hs_lastmodifieddate')} AS m, {_MOMENT('r.properties.createdate')} AS created_ts,
+  {_MOMENT('r.properties.closed_date')} AS closed, {_NUM.format(c='r.properties.hs_time_to_first_response')} / 3600000.0 AS response FROM o),
+latest AS (SELECT * FROM v WHERE ticket_id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY ticket_id ORDER BY m DESC NULLS LAST,
+  created_ts DESC NULLS LAST, response DESC NULLS LAST, closed DESC NULLS LAST, pipeline_id DESC NULLS LAST, owner_id DESC NULLS LAST) = 1),
+w AS (SELECT *, coalesce(response, (epoch_us(coalesce(closed, (SELECT max(fetched_at) FROM crm_ticket_pages))) - epoch_us(created_ts)) / 3600000000.0) AS waited_hours FROM latest)
+SELECT ticket_id, pipeline_id, owner_id, created_ts, waited_hours,
+  CASE WHEN response IS NOT NULL THEN 'response' WHEN closed IS NOT NULL THEN 'close' END AS ended_by
+FROM w WHERE created_ts IS NOT NULL AND waited_hours > 24"""
+
+
 # Team workload.
 OWNER_WORKLOAD = TICKET_ROWS + f""", o AS (SELECT *, CASE WHEN coalesce(trim(owner), '') = '' THEN 'Sin dato' ELSE owner END AS owner_label FROM tk),
 g AS (SELECT owner_label, count(*) AS tickets, count(*) FILTER (WHERE unanswered) AS u,
@@ -520,6 +553,7 @@ def reference_queries() -> dict[str, str]:
         "recontact_after_close": TICKET_ROWS + tracking.RECONTACT_AFTER_CLOSE.format(resolution=_strip("resolution")),
         "incident_spikes": TICKET_ROWS + tracking.INCIDENT_SPIKES.format(piece=_strip("piece")),
         "ticket_quality_audit": TICKET_ROWS + tracking.TICKET_QUALITY_AUDIT, "report_downloads": _downloads(),
+        "source_reconciliation": SOURCE_RECONCILIATION, "response_alerts": RESPONSE_ALERTS,
     }
     names = ("finding_unanswered", "finding_worst_category", "finding_top_repeater", "finding_specialist_share",
              "finding_priority_unused", "finding_resolution_rate", "finding_p90_close", "finding_backlog",

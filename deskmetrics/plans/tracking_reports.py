@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskmetrics.operators import audit, export, history, identities, profile, timing
+from deskmetrics.config import DEFAULT_PIPELINE
+from deskmetrics.functions import strip
+from deskmetrics.operators import audit, drivers, export, history, identities, profile, reconcile, sharing, timing, topics
 from deskmetrics.operators.snapshots import latest_rows
 from deskmetrics.operators.views import EXPLORER_COLUMNS, explorer_columns
-from deskmetrics.plans import telemetry_reports, ticket_reports
+from deskmetrics.plans import crm_reports, telemetry_reports, ticket_reports
 from deskmetrics.session import job_dir, state_dir as kept_state
 from deskmetrics.sources import workbooks
 from deskmetrics.sources.tables import read_table
@@ -74,3 +76,29 @@ def report_downloads(spark: SparkSession, data_dir: str, out_dir: str | None = N
         "explorer": explorer_columns(tickets, EXPLORER_COLUMNS[:9]),
         "telemetry": telemetry_reports.telemetry_filter(spark, data_dir),
     }, out_dir or job_dir(spark, "downloads"))
+
+
+def source_reconciliation(spark: SparkSession, data_dir: str, pipeline: str = DEFAULT_PIPELINE) -> DataFrame:
+    """Tickets of one board in the exports and in the live CRM: missing ones and differing values."""
+    labels = read_table(spark, data_dir, "crm_stages").where(F.col("pipeline_id") == pipeline).select("label")
+    exported = _latest_tickets(spark, data_dir)
+    exported = exported.join(labels, strip(exported["pipeline"]) == labels["label"], "left_semi")
+    return reconcile.source_reconciliation(exported, crm_reports.crm_ticket_sync(spark, data_dir, pipeline))
+
+
+def shareable_tickets(spark: SparkSession, data_dir: str, secret: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """The ticket exports without names, addresses and phone numbers, written as Parquet."""
+    out = out_dir or job_dir(spark, "shareable-tickets")
+    tickets = read_table(spark, data_dir, "ticket_export")
+    sharing.shareable_tickets(tickets, secret or sharing.pseudonym_secret(spark)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def unanswered_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each segment, priority, source, owner and category raises the odds of no answer."""
+    return drivers.unanswered_drivers(_latest_tickets(spark, data_dir))
+
+
+def topic_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each ticket was about, judged by the words of other tickets."""
+    return topics.topic_suggestions(_latest_tickets(spark, data_dir))

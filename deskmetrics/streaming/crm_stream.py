@@ -12,6 +12,7 @@ applied twice.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,22 +67,16 @@ def _write_changes(state_dir: str):
     return write
 
 
-def run_ticket_state(spark: SparkSession, folder: str, state_dir: str, checkpoint: str,
-                     file_glob: str | None = None, available_now: bool = True,
-                     interval: str = "15 minutes", state_partitions: int | None = None) -> None:
-    """Run the stream until all landed pages are applied (or keep running on
-    ``interval`` when ``available_now`` is false).
-
-    ``state_partitions`` sets how many state-store partitions a new
-    checkpoint gets (a restarted query keeps the number it started with);
-    by default the cluster's parallelism.  The setting applies to this
-    query only: a streaming query copies the session settings when it starts.
-    """
+def run_page_query(spark: SparkSession, folder: str, change: Callable[[DataFrame], DataFrame],
+                   write: Callable[[DataFrame, int], None], checkpoint: str, file_glob: str | None = None,
+                   available_now: bool = True, interval: str = "15 minutes", state_partitions: int | None = None,
+                   files_per_trigger: int | None = None) -> None:
+    """Stream the pages in ``folder`` through ``change`` and hand each batch's updates to ``write``."""
     sample = spark.read.option("pathGlobFilter", file_glob).parquet(folder) if file_glob \
         else spark.read.parquet(folder)
-    pages = page_stream(spark, folder, sample.schema, file_glob)
-    writer = (latest_ticket_versions(pages).writeStream.outputMode("update")
-              .foreachBatch(_write_changes(state_dir)).option("checkpointLocation", checkpoint))
+    pages = page_stream(spark, folder, sample.schema, file_glob, files_per_trigger)
+    writer = (change(pages).writeStream.outputMode("update")
+              .foreachBatch(write).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     key = "spark.sql.shuffle.partitions"
     before = spark.conf.get(key)
@@ -94,6 +89,21 @@ def run_ticket_state(spark: SparkSession, folder: str, state_dir: str, checkpoin
         query.awaitTermination()
 
 
+def run_ticket_state(spark: SparkSession, folder: str, state_dir: str, checkpoint: str,
+                     file_glob: str | None = None, available_now: bool = True,
+                     interval: str = "15 minutes", state_partitions: int | None = None) -> None:
+    """Run the stream until all landed pages are applied (or keep running on
+    ``interval`` when ``available_now`` is false).
+
+    ``state_partitions`` sets how many state-store partitions a new
+    checkpoint gets (a restarted query keeps the number it started with);
+    by default the cluster's parallelism.  The setting applies to this
+    query only: a streaming query copies the session settings when it starts.
+    """
+    run_page_query(spark, folder, latest_ticket_versions, _write_changes(state_dir), checkpoint,
+                   file_glob, available_now, interval, state_partitions)
+
+
 def ticket_state(spark: SparkSession, state_dir: str) -> DataFrame:
     """The newest row of every ticket over all batches written so far."""
     folders = finished_folders(spark, f"{state_dir}/batch-*")

@@ -5,10 +5,10 @@ import pytest
 
 from compare import differences, duck
 from conftest import data_dir
-from deskmetrics.plans import crm_reports, landing, telemetry_reports, ticket_reports, tracking_reports
+from deskmetrics.plans import crm_reports, landing, streams, telemetry_reports, ticket_reports, tracking_reports
 from deskmetrics.plans.reference_sql import reference_queries
 
-MODULES = (ticket_reports, telemetry_reports, crm_reports, landing, tracking_reports)
+MODULES = (ticket_reports, telemetry_reports, crm_reports, landing, tracking_reports, streams)
 QUERIES = reference_queries()
 
 
