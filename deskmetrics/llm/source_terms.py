@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from deskmetrics.session import require_checkpoint_dir
 
-FIRST_WIDTH = 4             # bytes of the first prefixes; each level doubles them
+FIRST_WIDTH = 6             # bytes of the first prefixes
+GROWTH = 3                  # by which each level lengthens them, as each reads all texts
 END = b" "                  # closes a complete term
 FILTER_BITS = 1 << 23
 HELD_PREFIXES = 400_000     # prefixes that a task counts before it hands them on
@@ -86,11 +87,13 @@ def frequent_terms(docs: DataFrame, min_docs: int) -> DataFrame:
     spark, width, alive, complete = docs.sparkSession, FIRST_WIDTH, None, []
     while alive is None or alive.value is not None:
         def grow(lang: bytes, text: bytes, width: int = width, before=alive) -> set[bytes]:
-            terms = set(terms_of(text)) - {b""}
-            if before is not None:
-                alive, last = _surviving(before.value, lang), width // 2
-                terms = [t for t in terms if len(t) >= last and alive(t[:last])]
-            return {(t + END)[:width] for t in terms}
+            terms = set(terms_of(text))
+            terms.discard(b"")
+            if before is None:
+                return {(t + END)[:width] for t in terms}
+            table, start, crc, last = before.value, zlib.crc32(lang + END), zlib.crc32, width // GROWTH
+            slots = len(table) - 1
+            return {(t + END)[:width] for t in terms if len(t) >= last and table[crc(t[:last], start) & slots]}
 
         kept = _count(docs, ("lang",), grow).where(F.col("n") >= min_docs).select("lang", "prefix").checkpoint()
         closed = F.substring("prefix", -1, 1) == F.lit(END)
@@ -99,7 +102,7 @@ def frequent_terms(docs: DataFrame, min_docs: int) -> DataFrame:
         if growing.isEmpty():
             break
         alive = spark.sparkContext.broadcast(_table(growing))
-        width *= 2
+        width *= GROWTH
     found = complete[0]
     for more in complete[1:]:
         found = found.unionByName(more)
