@@ -58,6 +58,14 @@ def test_equals_search_of_every_window(spark, length, monkeypatch):
         assert got[i].n_removed == got[i].n_bytes - len(kept) and got[i].n_bytes == len((text or "").encode())
 
 
+def test_short_rhythmic_passages(spark):
+    """Made-up texts that repeat themselves over little more than one window."""
+    texts = ["x" * 105, "ab" * 55, "q" + "abc" * 40 + "z", "intro " + "-=" * 60 + " end", "plain text without repeats " * 3]
+    want = kept_by_search({i: t.encode() for i, t in enumerate(texts)}, 100)
+    got = {r.doc_id: (bytes(r.kept), r.n_spans) for r in remove_repeats(documents(spark, texts), 100).collect()}
+    assert got == want and len(want[0][0]) == 1
+
+
 def test_null_and_repeated_ids(spark):
     text = "one passage that is long enough to count as repeated " * 3
     df = spark.createDataFrame([(None, text), (4, text), (4, text), (2, "short"), (None, None)], "doc_id long, text string")
