@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from corpus import ODD_TEXTS, documents
@@ -66,6 +67,13 @@ def test_short_rhythmic_passages(spark):
     assert got == want and len(want[0][0]) == 1
 
 
+def test_keys_sent_twice_are_answered():
+    sent = lambda *keys: np.array(keys, np.uint64).tobytes()
+    bucket = pd.DataFrame({"bucket": 0, "block": [1, 2, 3], "keys": [sent(3, 5, 5), sent(3, 9), sent(7)]})
+    got = repeated_spans._answer_keys(bucket)
+    assert [sorted(set(np.frombuffer(k, np.uint64).tolist())) for k in got["keys"]] == [[3, 5], [3], []]
+
+
 def test_null_and_repeated_ids(spark):
     text = "one passage that is long enough to count as repeated " * 3
     df = spark.createDataFrame([(None, text), (4, text), (4, text), (2, "short"), (None, None)], "doc_id long, text string")
