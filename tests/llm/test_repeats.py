@@ -67,6 +67,15 @@ def test_short_rhythmic_passages(spark):
     assert got == want and len(want[0][0]) == 1
 
 
+def test_common_grams_are_counted_over_every_text(spark, monkeypatch):
+    df = documents(spark, ["the same footer stands below every page"] * 200)
+    monkeypatch.setattr(type(df), "sample", None)
+    rows = df.selectExpr("cast(text as binary) as text")
+    common = repeated_spans.common_grams(rows, 200 * 39, 24)
+    grams = repeated_spans.gram_hashes(np.frombuffer(b"the same footer stands below every page", np.uint8), 8)
+    assert common[repeated_spans.slots(grams)].all()
+
+
 def test_keys_sent_twice_are_answered():
     sent = lambda *keys: np.array(keys, np.uint64).tobytes()
     bucket = pd.DataFrame({"bucket": 0, "block": [1, 2, 3], "keys": [sent(3, 5, 5), sent(3, 9), sent(7)]})
