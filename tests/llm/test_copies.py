@@ -134,3 +134,18 @@ def test_null_and_repeated_ids_keep_one_row_of_each_text(spark, drop):
             (None, "no id"), (None, "no id")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert sorted(map(str, map(tuple, drop(docs).collect()))) == sorted(map(str, [rows[i] for i in (1, 2, 3, 5, 6)]))
+
+
+def test_short_texts_that_differ_rarely_meet():
+    """Random sets of 40 n-grams that share a third agree on few bands, similar ones on some."""
+    rng = np.random.default_rng(5)
+    bands = ngram_join.band_count(85)
+    new = lambda n: rng.integers(0, 1 << 63, n, dtype=np.uint64)
+    meets = lambda a, b: bool(set(ngram_join.band_keys(np.sort(a), bands)) & set(ngram_join.band_keys(np.sort(b), bands)))
+    apart, near = 0, 0
+    for _ in range(200):
+        shared = new(20)
+        apart += meets(np.append(shared, new(20)), np.append(shared, new(20)))
+        shared = new(37)
+        near += meets(np.append(shared, new(3)), np.append(shared, new(3)))
+    assert near == 200 and apart < 60
