@@ -136,10 +136,11 @@ def test_null_and_repeated_ids_keep_one_row_of_each_text(spark, drop):
     assert sorted(map(str, map(tuple, drop(docs).collect()))) == sorted(map(str, [rows[i] for i in (1, 2, 3, 5, 6)]))
 
 
-def test_short_texts_that_differ_rarely_meet():
+@pytest.mark.parametrize("threshold", [85, 80])
+def test_short_texts_that_differ_rarely_meet(threshold):
     """Random sets of 40 n-grams that share a third agree on few bands, similar ones on some."""
     rng = np.random.default_rng(5)
-    bands = ngram_join.band_count(85)
+    bands = ngram_join.band_count(threshold)
     new = lambda n: rng.integers(0, 1 << 63, n, dtype=np.uint64)
     meets = lambda a, b: bool(set(ngram_join.band_keys(np.sort(a), bands)) & set(ngram_join.band_keys(np.sort(b), bands)))
     apart, near = 0, 0
